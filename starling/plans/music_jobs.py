@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.plans import music_reports as R
+from starling.plans import activity as A
 from starling.plans import star
 from starling.sources.raw import read_raw
 
@@ -110,3 +111,29 @@ def hourly_play_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_listeners_per_song(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_listeners_per_song(_fact(spark, root))
+
+
+# ---- activity reports -----------------------------------------------------
+
+def session_stats(spark: SparkSession, root: str) -> DataFrame:
+    return A.session_stats(_log(spark, root))
+
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.user_activity_summary(_log(spark, root))
+
+
+def level_change_events(spark: SparkSession, root: str) -> DataFrame:
+    return A.level_change_events(_log(spark, root))
+
+
+def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_session_length_quantiles(_log(spark, root))
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_daily_active_users(_log(spark, root))
+
+
+def source_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return A.source_manifest(_log(spark, root))
