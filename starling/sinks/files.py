@@ -50,6 +50,7 @@ def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> None
     out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite")
      .option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 
