@@ -138,3 +138,41 @@ def decode_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return T.decode_arrivals(read_raw(spark, root, "arrivals"), T.dim_countries(pairs),
                              T.dim_ports(pairs), T.dim_states(pairs), T.dim_modes(pairs),
                              T.dim_visas(pairs))
+
+
+# Published travel tables: name -> key columns.
+TRAVEL_KEYS = {
+    "countries": ["country_code"], "ports": ["port_code"], "states": ["state_code"],
+    "modes": ["mode_id"], "visas": ["visa_id"], "immigrants": ["cicid"],
+    "us_city_demographics": ["city", "state_code", "race"], "airports": ["ident"],
+    "temperatures": ["noted_date", "city", "country", "latitude", "longitude"],
+}
+
+
+def build_travel_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse the code labels, clean every input, publish nine tables, report counts.
+
+    Every table is published only after its key is proven unique; the
+    arrivals fact is also reconciled with the count of air arrivals in the
+    source before it becomes visible.
+    """
+    from starling.operators import quality as Q
+    from starling.session import path_join
+    from starling.sinks import tables as tbl
+
+    out = out or scratch_path(spark, "travel")
+    pairs = _pairs(spark, root)
+    arrivals = read_raw(spark, root, "arrivals")
+    built = {
+        "countries": T.dim_countries(pairs), "ports": T.dim_ports(pairs),
+        "states": T.dim_states(pairs), "modes": T.dim_modes(pairs), "visas": T.dim_visas(pairs),
+        "immigrants": T.fact_arrivals(arrivals),
+        "us_city_demographics": T.dim_demographics(read_raw(spark, root, "city_demographics")),
+        "airports": T.dim_airports(read_raw(spark, root, "airport_codes")),
+        "temperatures": T.dim_temperatures(read_raw(spark, root, "city_temperatures")),
+    }
+    expected = {"immigrants": T.air_arrivals(arrivals).count()}
+    for name, df in built.items():
+        tbl.publish(df, path_join(out, name), checks=[Q.require_unique(TRAVEL_KEYS[name])],
+                    expected_rows=expected.get(name))
+    return Q.row_counts({name: tbl.read_current(spark, path_join(out, name)) for name in built})

@@ -165,3 +165,22 @@ LEFT JOIN states s ON s.state_code = a.i94addr
 LEFT JOIN modes m ON m.mode_id = CAST(trunc(a.i94mode) AS INTEGER)
 LEFT JOIN visas v ON v.visa_id = CAST(trunc(a.i94visa) AS INTEGER)
 """
+
+BUILD_TRAVEL_WAREHOUSE_SQL = f"""
+WITH {CODE_CTES}
+SELECT 'countries' AS table_name, (SELECT count(*) FROM countries) AS row_count
+UNION ALL SELECT 'ports', (SELECT count(*) FROM ports)
+UNION ALL SELECT 'states', (SELECT count(*) FROM states)
+UNION ALL SELECT 'modes', (SELECT count(*) FROM modes)
+UNION ALL SELECT 'visas', (SELECT count(*) FROM visas)
+UNION ALL SELECT 'immigrants', (SELECT count(*) FROM ({FACT_ARRIVALS_SQL}))
+UNION ALL SELECT 'us_city_demographics', (SELECT count(*) FROM ({DIM_DEMOGRAPHICS_SQL}))
+UNION ALL SELECT 'airports', (SELECT count(*) FROM ({DIM_AIRPORTS_SQL}))
+UNION ALL SELECT 'temperatures', (SELECT count(*) FROM ({DIM_TEMPERATURES_SQL}))
+"""
+
+CODE_LABELS_JSON_SQL = f"""
+WITH {_PAIRS}
+SELECT section, list({{'key': code, 'val': label}} ORDER BY file_name, line_no) AS pairs
+FROM pairs GROUP BY section
+"""

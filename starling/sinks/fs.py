@@ -77,3 +77,23 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def content_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (from metadata, no data read)."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+def partition_folders(spark: SparkSession, root: str, columns: list[str]) -> list[tuple[list[str], str]]:
+    """(partition values, folder) of a ``key=value`` partitioned table, from listings only."""
+    from urllib.parse import unquote
+    found = [([], root.rstrip("/"))]
+    for col in columns:
+        nxt = []
+        for values, folder in found:
+            for name in list_names(spark, folder):
+                if name.startswith(f"{col}="):
+                    nxt.append((values + [unquote(name.split("=", 1)[1])], f"{folder}/{name}"))
+        found = nxt
+    return found
