@@ -147,12 +147,14 @@ def song_lookup(catalog: DataFrame) -> DataFrame:
                          F.col("duration").alias("length"), "song_id", "artist_id")
 
 
-def fact_from_plays(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Resolve distinct plays against the catalog and shape the fact rows."""
+def fact_from_plays(play_rows: DataFrame, catalog: DataFrame | None = None,
+                    lookup: DataFrame | None = None) -> DataFrame:
+    """Resolve distinct plays against the catalog (or a prepared lookup) and shape fact rows."""
     keyed = play_rows.withColumn("songplay_id", row_key(EVENT_KEY_FIELDS))
+    lookup = lookup if lookup is not None else song_lookup(catalog)
     # Equi-join on three keys: Spark broadcasts the lookup when its measured
     # size allows and otherwise sort-merges; AQE splits a skewed (hot song) side.
-    matched = keyed.join(song_lookup(catalog), ["song", "artist", "length"], "left")
+    matched = keyed.join(lookup, ["song", "artist", "length"], "left")
     start = epoch_millis_ntz("ts")
     return matched.select(
         "songplay_id",

@@ -240,5 +240,3 @@ WITH {star.STAR_CTES_SQL.replace(
     "FROM activity_log\n  WHERE strpos(log_file, 'log_data/2022/11/') > 0 AND page = 'NextSong'")}
 SELECT * FROM fact WHERE year = 2022 AND month = 11
 """
-
-COMPACT_TABLE_SQL = star.FACT_SONGPLAYS_SQL

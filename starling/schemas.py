@@ -83,3 +83,6 @@ SONGPLAYS = T.StructType([
 SONGPLAY_COLUMNS = [f.name for f in SONGPLAYS.fields]
 
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
+
+TIME = T.StructType([T.StructField("start_time", T.TimestampNTZType())] + [
+    T.StructField(name, I) for name in ("hour", "day", "week", "month", "year", "weekday")])

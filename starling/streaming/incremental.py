@@ -1,0 +1,119 @@
+"""Keep the star schema up to date as daily log files arrive.
+
+A file stream feeds ``foreachBatch``; each micro-batch
+
+* resolves its distinct plays against a prepared song lookup and appends
+  only facts whose stable ``songplay_id`` is not stored yet (the check reads
+  only the year/month partitions the batch touches), so a replayed batch or
+  a file delivered twice adds nothing;
+* merges its newest play per user into the users table by
+  (ts, sessionId, itemInSession), with those ordering columns stored, so a
+  late file can never roll a level back;
+* appends calendar rows for start times not seen before.
+
+Progress lives in the stream checkpoint, and the tables themselves are the
+state, so a stop, restart or replay converges to the batch build.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from starling.functions.columns import calendar_parts, digits_to_long, epoch_millis_ntz, is_digits
+from starling.operators.keyed import last_per_key
+from starling.plans import star
+from starling.schemas import SONGPLAY_COLUMNS, SONGPLAYS, TIME
+from starling.session import path_join
+from starling.sinks import fs, tables
+from starling.streaming.log_stream import read_log_stream, run_available
+
+USER_STATE = ["user_id", "first_name", "last_name", "gender", "level", "_ts", "_session", "_item"]
+
+
+class StarPaths:
+    def __init__(self, warehouse: str):
+        self.facts = path_join(warehouse, "songplays")
+        self.users = path_join(warehouse, "users")
+        self.time = path_join(warehouse, "time")
+        self.lookup = path_join(warehouse, "song_lookup")
+
+
+def _months(df: DataFrame) -> list[tuple[int, int]]:
+    # The calendar months of one micro-batch: a handful of values at most.
+    return [(r["year"], r["month"]) for r in df.select("year", "month").distinct().collect()]
+
+
+def _in_months(df: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    cond = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m)
+                                        for y, m in months])
+    return df.filter(cond)
+
+
+def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, key: str, schema) -> None:
+    months = _months(rows)
+    if not months:
+        return
+    if fs.exists(spark, path):
+        stored = _in_months(spark.read.schema(schema).parquet(path), months)
+        rows = rows.join(stored.select(key, "year", "month"), [key, "year", "month"], "left_anti")
+    rows.hint("rebalance", "year", "month").write.mode("append") \
+        .partitionBy("year", "month").parquet(path)
+
+
+def _merge_users(spark: SparkSession, plays: DataFrame, path: str) -> None:
+    up = plays.filter(is_digits("userId")).withColumn("user_id", digits_to_long("userId"))
+    latest = star.latest_user_rows(up, extra=["ts", "sessionId", "itemInSession"]).select(
+        "user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
+        "gender", "level", F.col("ts").alias("_ts"), F.col("sessionId").alias("_session"),
+        F.col("itemInSession").alias("_item"))
+    if tables.current_path(spark, path) is not None:
+        latest = latest.unionByName(tables.read_current(spark, path))
+    values = USER_STATE[1:]
+    order = ["_ts", "_session", "_item", "first_name", "last_name", "gender", "level"]
+    merged = last_per_key(latest, ["user_id"], order, values).select(*USER_STATE)
+    tables.publish(merged, path)
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, paths: StarPaths) -> None:
+    batch = batch.persist()
+    try:
+        plays = star.plays(batch).persist()
+        facts = star.fact_from_plays(plays, lookup=tables.read_current(spark, paths.lookup)) \
+            .select(*SONGPLAY_COLUMNS)
+        _append_unseen(spark, facts, paths.facts, "songplay_id", SONGPLAYS)
+        if plays.filter(is_digits("userId")).limit(1).count():
+            _merge_users(spark, plays, paths.users)
+        starts = plays.select(epoch_millis_ntz("ts").alias("start_time")).distinct()
+        parts = calendar_parts(F.col("start_time"))
+        time_rows = starts.select("start_time", *[v.alias(k) for k, v in parts.items()])
+        _append_unseen(spark, time_rows, paths.time, "start_time", TIME)
+        plays.unpersist()
+    finally:
+        batch.unpersist()
+
+
+def incremental_star_load(spark: SparkSession, landing: str, catalog: DataFrame, warehouse: str,
+                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load every log file available now into the warehouse; return the fact table."""
+    paths = StarPaths(warehouse)
+    # The catalog is resolved once per run, not once per micro-batch.
+    tables.publish(star.song_lookup(catalog), paths.lookup)
+    stream = read_log_stream(spark, landing, max_files_per_trigger)
+    run_available(stream, checkpoint, sink=lambda df, _id: process_batch(spark, df, paths))
+    return read_facts(spark, warehouse)
+
+
+def read_facts(spark: SparkSession, warehouse: str) -> DataFrame:
+    return spark.read.schema(SONGPLAYS).parquet(StarPaths(warehouse).facts).select(*SONGPLAY_COLUMNS)
+
+
+def read_users(spark: SparkSession, warehouse: str) -> DataFrame:
+    return tables.read_current(spark, StarPaths(warehouse).users).select(
+        "user_id", "first_name", "last_name", "gender", "level")
+
+
+def read_time(spark: SparkSession, warehouse: str) -> DataFrame:
+    t = spark.read.schema(TIME).parquet(StarPaths(warehouse).time)
+    return t.select("start_time", "hour", "day", "week", "month", "year", "weekday")
