@@ -40,6 +40,10 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
     clustered(df, cluster_by, sort_by, partitions).write.mode(mode).parquet(path)
 
 
+# NULL is written as \N so that it stays distinct from empty text.
+CSV_NULL = "\\N"
+
+
 def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """UTF-8 CSV with a header and every field quoted; quotes are doubled.
 
@@ -51,12 +55,12 @@ def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> None
     (out.write.mode("overwrite")
      .option("header", True).option("quoteAll", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8").csv(path))
+     .option("nullValue", CSV_NULL).option("encoding", "UTF-8").csv(path))
 
 
 def read_quoted_csv(spark, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path))
+            .option("nullValue", CSV_NULL).option("multiLine", True).csv(path))
 
 
 def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
