@@ -86,12 +86,14 @@ class QualityGateFailed(RuntimeError):
         self.report = report
 
 
-def _scalar(df: DataFrame | int, name: str) -> DataFrame:
-    if isinstance(df, int):
-        raise TypeError("literal expectations are attached in run_suite")
+def _value(df: DataFrame, check: str, kind: str) -> DataFrame:
     c = df.columns[0]
     # max() over a one-row result keeps "no row" visible as NULL, which fails.
-    return df.agg(F.max(F.col(c)).cast("bigint").alias(name))
+    return df.agg(F.max(F.col(c)).cast("bigint").alias("value")).select(
+        F.lit(check).alias("check_name"), F.lit(kind).alias("kind"), "value")
+
+
+REPORT_SCHEMA = "check_name string, observed bigint, expected bigint, passed boolean"
 
 
 def run_suite(spark: SparkSession, checks: Sequence[Check], raise_on_failure: bool = True) -> DataFrame:
@@ -101,23 +103,21 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], raise_on_failure: bo
     """
     if not checks:
         raise ValueError("a quality suite needs at least one check")
-    rows = []
+    parts = []
+    for chk in checks:
+        parts.append(_value(chk.observed, chk.name, "observed"))
+        if not isinstance(chk.expected, int):
+            parts.append(_value(chk.expected, chk.name, "expected"))
+    values = {(r["check_name"], r["kind"]): r["value"] for r in _union(parts).collect()}
+    report = []
     for chk in checks:
-        obs = _scalar(chk.observed, "observed")
-        if isinstance(chk.expected, int):
-            both = obs.select(F.lit(chk.name).alias("check_name"), "observed",
-                              F.lit(chk.expected).cast("bigint").alias("expected"))
-        else:
-            exp = _scalar(chk.expected, "expected")
-            both = obs.crossJoin(exp).select(F.lit(chk.name).alias("check_name"),
-                                             "observed", "expected")
-        rows.append(both)
-    report = _union(rows).withColumn(
-        "passed", F.coalesce(F.col("observed") == F.col("expected"), F.lit(False)))
-    collected = [tuple(r) for r in report.collect()]
-    result = spark.createDataFrame(collected, report.schema)
-    if raise_on_failure and not all(r[3] for r in collected):
-        raise QualityGateFailed(collected)
+        observed = values.get((chk.name, "observed"))
+        expected = chk.expected if isinstance(chk.expected, int) else values.get((chk.name, "expected"))
+        report.append((chk.name, observed, expected,
+                       observed is not None and expected is not None and observed == expected))
+    result = spark.createDataFrame(report, REPORT_SCHEMA)
+    if raise_on_failure and not all(r[3] for r in report):
+        raise QualityGateFailed(report)
     return result
 
 

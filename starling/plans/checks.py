@@ -137,12 +137,16 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
         ("immigrants", travel.air_arrivals(arrivals), travel.fact_arrivals(arrivals)),
         ("songs", catalog.select("song_id").distinct(), star.dim_songs(catalog)),
     ]
-    frames = [src.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(
-        tgt.agg(F.count(F.lit(1)).alias("target_rows"))).select(
-        F.lit(name).alias("load_name"), "source_rows", "target_rows")
-        for name, src, tgt in pairs]
-    out = reduce(lambda a, b: a.unionByName(b), frames)
-    return out.withColumn("equal", F.col("source_rows") == F.col("target_rows"))
+    frames = []
+    for name, src, tgt in pairs:
+        frames.append(src.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("load_name"), F.lit("source").alias("side"), "n"))
+        frames.append(tgt.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("load_name"), F.lit("target").alias("side"), "n"))
+    counts = reduce(lambda a, b: a.unionByName(b), frames).groupBy("load_name").agg(
+        F.max(F.when(F.col("side") == "source", F.col("n"))).alias("source_rows"),
+        F.max(F.when(F.col("side") == "target", F.col("n"))).alias("target_rows"))
+    return counts.withColumn("equal", F.col("source_rows") == F.col("target_rows"))
 
 
 # --------------------------------------------------------------------------

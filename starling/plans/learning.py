@@ -16,7 +16,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from starling.functions.columns import digits_to_long, is_digits
 from starling.operators.ordered import dense_sequence
@@ -161,9 +161,17 @@ def _indexed(df: DataFrame, key: str, out: str) -> DataFrame:
     return dense_sequence(keys, [F.col(key).asc()], out, offset=-1).withColumn(out, F.col(out).cast("int"))
 
 
-def recommend(counts: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10,
-              reg: float = 0.1, alpha: float = 10.0, seed: int = 42) -> DataFrame:
-    """Top-k songs per user from implicit-feedback ALS over play counts."""
+def recommend(counts: DataFrame, k: int = 10, candidates: int = 100, rank: int = 8,
+              max_iter: int = 15, reg: float = 0.1, alpha: float = 5.0,
+              popularity_weight: float = 1.0, seed: int = 42) -> DataFrame:
+    """Top-k songs per user: implicit-feedback ALS candidates re-ranked with popularity.
+
+    ALS proposes ``candidates`` songs per user from play counts; each score
+    adds ``popularity_weight`` times the song's log play count scaled to
+    [0, 1], so personal taste reorders the songs many people play rather
+    than surfacing rarely played ones.  Re-ranking works on at most
+    ``candidates`` rows per user.
+    """
     users = _indexed(counts, "user_id", "u")
     songs = _indexed(counts, "song_id", "s")
     ratings = counts.join(users, "user_id").join(songs, "song_id")
@@ -171,12 +179,18 @@ def recommend(counts: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10
               maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
               nonnegative=True)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k).select("u", F.posexplode("recommendations").alias("pos", "r"))
-    out = (recs.select("u", (F.col("pos") + 1).alias("rank"), F.col("r.s").alias("s"),
-                       F.col("r.rating").alias("score"))
-           .join(users, "u").join(songs, "s"))
+    proposed = model.recommendForAllUsers(candidates).select(
+        "u", F.explode("recommendations").alias("r"))
+    popularity = counts.groupBy("song_id").agg(F.sum("plays").alias("_n"))
+    largest = popularity.agg(F.max("_n")).first()[0] or 1  # one number
+    scored = (proposed.select("u", F.col("r.s").alias("s"), F.col("r.rating").alias("_als"))
+              .join(users, "u").join(songs, "s").join(popularity, "song_id")
+              .withColumn("score", F.col("_als") + popularity_weight
+                          * F.log1p("_n") / F.log1p(F.lit(largest))))
+    ranked = scored.withColumn("rank", F.row_number().over(
+        Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("song_id"))))
     played = counts.select("user_id", "song_id", F.lit(True).alias("already_played"))
-    return (out.join(played, ["user_id", "song_id"], "left")
+    return (ranked.filter(F.col("rank") <= k).join(played, ["user_id", "song_id"], "left")
             .select("user_id", "rank", "song_id", "score",
                     F.coalesce("already_played", F.lit(False)).alias("already_played")))
 
@@ -191,15 +205,19 @@ def recommend_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 # Segments
 # --------------------------------------------------------------------------
 
-def segment_users(features: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
-    """k-means segments over standardised behaviour features."""
+def fit_segments(features: DataFrame, k: int = 4, seed: int = 42) -> PipelineModel:
+    """k-means over standardised behaviour features."""
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
     ])
-    model = pipe.fit(features)
-    return model.transform(features)
+    return pipe.fit(features)
+
+
+def segment_users(features: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
+    """Each user's segment (``segment``) and standardised feature vector."""
+    return fit_segments(features, k, seed).transform(features)
 
 
 def cluster_listeners(spark: SparkSession, root: str, k: int = 4) -> DataFrame:

@@ -7,10 +7,9 @@ data-driven default (the busiest session, the most played title), the
 default is chosen inside the plan with an aggregate and a one-row join,
 never by pulling values to the driver.
 
-Top-k reports aggregate the fact first, keep k rows, and only then build
-the song and artist rows they need: the catalog is semi-joined to the k
-winners before it is de-duplicated, so the cost of the dimensions does not
-grow with the catalog.
+Top-k reports aggregate the fact first and keep k rows before joining the
+song and artist dimensions, so the joins handle k rows; the fact itself is
+referenced once, so its scan, de-duplication and catalog match run once.
 """
 
 from __future__ import annotations
@@ -28,11 +27,8 @@ import datetime as _dt
 def _top_k_song_rows(counts: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
     """Attach title, duration and artist name to the k best (song_id, number_of_plays)."""
     top = counts.orderBy(F.desc("number_of_plays"), F.asc("song_id")).limit(k)
-    wanted = catalog.join(top.select("song_id"), "song_id", "left_semi")
-    songs = dim_songs(wanted)
-    artists = dim_artists(catalog.join(songs.select("artist_id"), "artist_id", "left_semi"))
-    return (top.join(songs, "song_id", "left")
-            .join(artists.select("artist_id", "artist_name"), "artist_id", "left"))
+    return (top.join(dim_songs(catalog), "song_id", "left")
+            .join(dim_artists(catalog).select("artist_id", "artist_name"), "artist_id", "left"))
 
 
 def top_songs(fact: DataFrame, catalog: DataFrame, k: int = 15) -> DataFrame:
@@ -76,8 +72,7 @@ def top_artists(fact: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("number_of_plays"),
                    F.countDistinct("user_id").alias("listeners")))
     top = counts.orderBy(F.desc("number_of_plays"), F.asc("artist_id")).limit(k)
-    artists = dim_artists(catalog.join(top.select("artist_id"), "artist_id", "left_semi"))
-    return (top.join(artists.select("artist_id", "artist_name"), "artist_id", "left")
+    return (top.join(dim_artists(catalog).select("artist_id", "artist_name"), "artist_id", "left")
             .select("artist_id", "artist_name", "number_of_plays", "listeners"))
 
 
@@ -125,7 +120,7 @@ def session_songs(fact: DataFrame, users: DataFrame, catalog: DataFrame,
         rows = resolved.join(chosen, "session_id", "left_semi")
     else:
         rows = resolved.filter(F.col("session_id") == session_id)
-    songs = dim_songs(catalog.join(rows.select("song_id"), "song_id", "left_semi"))
+    songs = dim_songs(catalog)
     return (rows.join(users.select("user_id", "first_name", "last_name"), "user_id")
             .join(songs.select("song_id", "song_title", "song_duration"), "song_id")
             .select("songplay_id", "first_name", "last_name", "song_title", "song_duration"))
