@@ -149,3 +149,19 @@ def require_rows() -> Callable[[DataFrame], None]:
         if not df.limit(1).collect():
             raise ValueError("table is empty")
     return check
+
+
+def require_key(key: Sequence[str]) -> Callable[[DataFrame], None]:
+    """A pre-publish check in one pass: rows exist, no key part is NULL, no key repeats."""
+    def check(df: DataFrame) -> None:
+        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+        row = per_key.agg(F.sum("_n").alias("rows"), F.max("_n").alias("most"),
+                          F.count_if(null_key).alias("null_keys")).first()
+        if not row["rows"]:
+            raise ValueError("table is empty")
+        if row["null_keys"]:
+            raise ValueError(f"NULL key {list(key)}")
+        if row["most"] > 1:
+            raise ValueError(f"repeated key {list(key)}")
+    return check

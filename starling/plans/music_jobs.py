@@ -7,11 +7,16 @@ parameters, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starling.plans import music_reports as R
 from starling.plans import activity as A
 from starling.plans import star
+from starling.plans.published import published
+from starling.session import path_join, scratch_path
+from starling.sinks import fs
 from starling.sources.raw import read_raw
 
 
@@ -27,24 +32,32 @@ def _fact(spark, root):
     return star.fact_songplays(_log(spark, root), _catalog(spark, root))
 
 
-def fact_songplays(spark: SparkSession, root: str) -> DataFrame:
-    return _fact(spark, root)
+def fact_songplays(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the song-play fact partitioned by year and month; report match counts."""
+    out = out or scratch_path(spark, "songplays")
+    fact = published(_fact(spark, root), "songplays", out, partition_by=["year", "month"])
+    matched = fact.filter(F.col("song_id").isNotNull()).count()
+    fs.write_text(spark, path_join(out, "_metrics.json"), json.dumps(
+        {"matched_plays": matched, "unmatched_plays": fact.count() - matched}))
+    return fact
 
 
-def dim_users(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_users(_log(spark, root))
+def dim_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return published(star.dim_users(_log(spark, root)), "users", out)
 
 
-def dim_songs(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_songs(_catalog(spark, root))
+def dim_songs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write songs partitioned by year and artist (one folder per artist and year)."""
+    return published(star.dim_songs(_catalog(spark, root)), "songs", out,
+                     partition_by=["year", "artist_id"])
 
 
-def dim_artists(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_artists(_catalog(spark, root))
+def dim_artists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return published(star.dim_artists(_catalog(spark, root)), "artists", out)
 
 
-def dim_time(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_time(_log(spark, root))
+def dim_time(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return published(star.dim_time(_log(spark, root)), "time", out, partition_by=["year", "month"])
 
 
 def top_songs(spark: SparkSession, root: str, k: int = 15) -> DataFrame:

@@ -44,7 +44,11 @@ def distinct_events(log: DataFrame) -> DataFrame:
 
 def stage_events(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed staging rows and the quarantine of events without a timestamp."""
-    events = distinct_events(log)
+    return stage_distinct_events(distinct_events(log))
+
+
+def stage_distinct_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split already-distinct raw events into typed staging rows and the quarantine."""
     typed = events.filter(F.col("ts").isNotNull()).select(
         epoch_millis_ntz("ts").alias("event_time"),
         digits_to_long("userId").alias("user_id"),
@@ -122,15 +126,26 @@ def latest_user_rows(user_plays_df: DataFrame, extra: list[str] | None = None) -
 
 def dim_users(log: DataFrame) -> DataFrame:
     """Each user once, with names and the level of their newest play."""
-    latest = latest_user_rows(user_plays(log))
+    return users_from_plays(plays(log))
+
+
+def users_from_plays(play_rows: DataFrame) -> DataFrame:
+    """The users dimension from distinct plays."""
+    up = play_rows.filter(is_digits("userId")).withColumn("user_id", digits_to_long("userId"))
+    latest = latest_user_rows(up)
     return latest.select("user_id", F.col("firstName").alias("first_name"),
                          F.col("lastName").alias("last_name"), "gender", "level")
 
 
 def dim_time(log: DataFrame, weekday: str = "sunday1") -> DataFrame:
     """Calendar parts of every distinct play start time (UTC, milliseconds kept)."""
-    starts = (log.filter((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull())
-              .select(epoch_millis_ntz("ts").alias("start_time")).distinct())
+    return time_from_plays(log.filter((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull()),
+                           weekday)
+
+
+def time_from_plays(play_rows: DataFrame, weekday: str = "sunday1") -> DataFrame:
+    """The time dimension from play rows (repeats allowed)."""
+    starts = play_rows.select(epoch_millis_ntz("ts").alias("start_time")).distinct()
     parts = calendar_parts(F.col("start_time"), weekday)
     return starts.select("start_time", *[v.alias(k) for k, v in parts.items()])
 

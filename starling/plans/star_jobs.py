@@ -12,7 +12,7 @@ from starling.operators import quality as Q
 from starling.operators.loads import delete_by_keys as _delete_by_keys
 from starling.operators.ordered import dense_sequence
 from starling.plans import star
-from starling.schemas import SONGPLAY_COLUMNS, SONGPLAYS
+from starling.schemas import ACTIVITY_LOG, EVENT_FIELDS, SONGPLAY_COLUMNS, SONGPLAYS
 from starling.session import path_join, scratch_path
 from starling.sinks import fs, tables
 from starling.sources.raw import read_raw
@@ -24,10 +24,9 @@ def _metrics(spark: SparkSession, folder: str, values: dict) -> None:
     fs.write_text(spark, path_join(folder, "_metrics.json"), json.dumps(values, default=str))
 
 
-def stage_activity_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Land typed, de-duplicated events and a quarantine of events without a timestamp."""
-    out = out or scratch_path(spark, "staging_events")
-    typed, quarantine = star.stage_events(read_raw(spark, root, "activity_log"))
+def _stage_events(spark: SparkSession, raw_events: DataFrame, out: str) -> DataFrame:
+    """Write typed events and the quarantine from distinct raw events; report counts."""
+    typed, quarantine = star.stage_distinct_events(raw_events)
     tables.publish(typed, path_join(out, "events"))
     tables.publish(quarantine, path_join(out, "quarantine"))
     staged = tables.read_current(spark, path_join(out, "events"))
@@ -36,6 +35,19 @@ def stage_activity_log(spark: SparkSession, root: str, out: str | None = None) -
     return staged
 
 
+def stage_activity_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land typed, de-duplicated events and a quarantine of events without a timestamp.
+
+    The log is de-duplicated once into a raw-schema table; the typed table
+    and the quarantine are narrow projections of it.
+    """
+    out = out or scratch_path(spark, "staging_events")
+    tables.publish(star.distinct_events(read_raw(spark, root, "activity_log")),
+                   path_join(out, "raw_events"))
+    raw_events = tables.read_current(spark, path_join(out, "raw_events"), ACTIVITY_LOG)
+    return _stage_events(spark, raw_events, out)
+
+
 def stage_song_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land one typed row per track file, with counts of rows read and repeated listings."""
     out = out or scratch_path(spark, "staging_songs")
@@ -48,43 +60,58 @@ def stage_song_catalog(spark: SparkSession, root: str, out: str | None = None) -
     return staged
 
 
-# Published star tables: name -> (key, partition columns).
+# Published star tables: name -> (key, partition columns, columns sorted within files).
 STAR_LAYOUT = {
-    "songplays": (["songplay_id"], ["year", "month"]),
-    "users": (["user_id"], []),
-    "songs": (["song_id"], ["year", "artist_id"]),
-    "artists": (["artist_id"], []),
-    "time": (["start_time"], ["year", "month"]),
+    "songplays": (["songplay_id"], ["year", "month"], ["start_time"]),
+    "users": (["user_id"], [], ["user_id"]),
+    "songs": (["song_id"], ["year"], ["artist_id", "song_id"]),
+    "artists": (["artist_id"], [], ["artist_id"]),
+    "time": (["start_time"], ["year", "month"], ["start_time"]),
 }
 
 
 def build_star_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    return star_tables_from_plays(star.plays(log), catalog)
+
+
+def star_tables_from_plays(play_rows: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The five star tables from distinct plays (raw schema) and the catalog."""
     return {
-        "songplays": star.fact_songplays(log, catalog),
-        "users": star.dim_users(log),
+        "songplays": star.fact_from_plays(play_rows, catalog).select(*SONGPLAY_COLUMNS),
+        "users": star.users_from_plays(play_rows),
         "songs": star.dim_songs(catalog),
         "artists": star.dim_artists(catalog),
-        "time": star.dim_time(log),
+        "time": star.time_from_plays(play_rows),
     }
 
 
 def build_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage both inputs, build the five tables, check and publish each, report counts.
 
-    Each table is published only after its key is proven unique, non-NULL
-    and the table non-empty; a failure raises and leaves every previously
-    published version readable.  A rerun publishes new versions of the same
-    tables, so nothing is ever appended twice.
+    The log is scanned and de-duplicated once, into a staging table every
+    star table is built from.  Each table is published only after its key
+    is proven unique, non-NULL and the table non-empty; a failure raises and
+    leaves every previously published version readable.  A rerun publishes
+    new versions of the same tables, so nothing is ever appended twice.
+    Songs are partitioned by year and clustered by artist within files:
+    one folder per artist would mean one small file per artist and year.
     """
     out = out or scratch_path(spark, "star")
-    stage_activity_log(spark, root, path_join(out, "staging"))
-    stage_song_catalog(spark, root, path_join(out, "staging"))
-    log, catalog = read_raw(spark, root, "activity_log"), read_raw(spark, root, "song_catalog")
-    for name, df in build_star_tables(log, catalog).items():
-        key, parts = STAR_LAYOUT[name]
-        body = df.hint("rebalance", *parts) if parts else df
+    staging = path_join(out, "staging")
+    tables.publish(star.distinct_events(read_raw(spark, root, "activity_log")),
+                   path_join(staging, "raw_events"))
+    raw_events = tables.read_current(spark, path_join(staging, "raw_events"), ACTIVITY_LOG)
+    _stage_events(spark, raw_events, staging)
+    stage_song_catalog(spark, root, staging)
+    play_rows = raw_events.filter((F.col("page") == star.PLAY_PAGE) & F.col("ts").isNotNull()) \
+        .select(*EVENT_FIELDS)
+    catalog = read_raw(spark, root, "song_catalog")
+    for name, df in star_tables_from_plays(play_rows, catalog).items():
+        key, parts, order = STAR_LAYOUT[name]
+        body = (df.repartitionByRange(*parts, *order) if parts else df.hint("rebalance")) \
+            .sortWithinPartitions(*parts, *order)
         tables.publish(body, path_join(out, name), partition_by=parts,
-                       checks=[Q.require_rows(), Q.require_not_null(key), Q.require_unique(key)])
+                       checks=[Q.require_key(key)])
     counts = {name: tables.read_current(spark, path_join(out, name)) for name in STAR_LAYOUT}
     fact = counts["songplays"]
     _metrics(spark, out, {
