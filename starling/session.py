@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "starling") -> SparkSession:
+                  app_name: str = "starling", extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     On a cluster, pass the cluster's master and a shuffle partition count
@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
     return spark
