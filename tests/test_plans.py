@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from starling.plans import checks, music_jobs, serving, star_jobs, travel_jobs
+from starling.plans import checks, music_jobs, serving, star, star_jobs, travel_jobs
+from starling.sources.raw import read_raw
 
 
 def _plan(df) -> str:
@@ -17,8 +18,13 @@ def _plan(df) -> str:
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
 
 
+def _fact_plan(spark, root):
+    return star.fact_songplays(read_raw(spark, root, "activity_log"),
+                               read_raw(spark, root, "song_catalog"))
+
+
 @pytest.mark.parametrize("job", [
-    music_jobs.fact_songplays, music_jobs.top_songs, music_jobs.top_artists,
+    _fact_plan, music_jobs.top_songs, music_jobs.top_artists,
     music_jobs.level_change_events, music_jobs.user_activity_summary, music_jobs.session_stats,
     travel_jobs.decode_arrivals, checks.check_references, checks.reconcile_counts,
 ], ids=lambda f: f.__name__)
@@ -35,7 +41,6 @@ def test_period_filter_reaches_the_scan(spark, small_root):
 
 def test_month_reload_pushes_its_folder_into_the_scan(spark, small_root, tmp_root):
     from pyspark.sql import functions as F
-    from starling.sources.raw import read_raw
     log = read_raw(spark, small_root, "activity_log").filter(
         F.col("log_file").contains("log_data/2022/11/"))
     assert "StringContains(log_file,log_data/2022/11/)" in _plan(log)
@@ -55,7 +60,7 @@ def test_previous_play_window_is_split_by_day(spark, small_root):
 
 
 def test_keyed_picks_aggregate_before_the_shuffle(spark, small_root):
-    plan = _plan(music_jobs.dim_users(spark, small_root))
+    plan = _plan(star.dim_users(read_raw(spark, small_root, "activity_log")))
     assert "partial_max" in plan
 
 
