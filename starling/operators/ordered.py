@@ -1,8 +1,8 @@
 """Order-dependent operators that stay parallel under key skew.
 
 * :func:`with_previous` - the previous row's value within a key, like
-  ``lag`` over a window partitioned by the key, but computed per
-  (key, time bucket) so that one very active key does not become one task.
+  ``lag`` over a window partitioned by the key, but over range partitions
+  of (key, order) so that one very active key does not become one task.
 * :func:`dense_sequence` - 1..n numbering in a total order, without a
   global single-partition window.
 """
@@ -13,29 +13,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from starling.operators.keyed import last_per_key
 
 
-def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column,
-                  out: str = "previous") -> DataFrame:
+def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str,
+                  out: str = "previous", partitions: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the preceding row of the same ``key`` in ``order``.
 
-    ``bucket`` must be monotone in ``order`` (for example the day of a
-    timestamp that leads ``order``).  Rows are windowed per (key, bucket);
-    the first row of each bucket takes the last value of the key's previous
-    non-empty bucket from a small per-(key, bucket) summary.
+    Like ``lag`` over a window partitioned by ``key``, but skew-proof: rows
+    are range-partitioned by (key, order), so one key holding a large share
+    of the rows is spread over many tasks.  Inside a partition the previous
+    row is a local ``lag``; the first row of a key in a partition takes the
+    last row of the preceding partition when that row has the same key.
+    The per-partition summary has one row per partition.  The sorted rows
+    are checkpointed so both uses see the same partitioning, even after a
+    retry.  ``order`` must make the order total within a key.
     """
-    b = "_bucket"
-    rows = df.withColumn(b, bucket)
-    w = Window.partitionBy(key, b).orderBy(*order)
-    rows = rows.withColumn(out, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = last_per_key(rows, [key, b], list(order), [value]).withColumnRenamed(value, "_last")
-    carry = (last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy(b)))
-             .select(key, b, "_carry"))
-    firsts = (rows.filter("_first").join(carry, [key, b], "left")
-              .withColumn(out, F.col("_carry")).drop("_carry"))
-    rest = rows.filter(~F.col("_first"))
-    return firsts.unionByName(rest).drop(b, "_first")
+    sort_cols = [key, *order]
+    ranged = df.repartitionByRange(partitions, *sort_cols) if partitions \
+        else df.repartitionByRange(*sort_cols)
+    rows = (ranged.sortWithinPartitions(*sort_cols)
+            .withColumn("_pos", F.monotonically_increasing_id())
+            .withColumn("_part", F.spark_partition_id())
+            .checkpoint(eager=True))
+    local = Window.partitionBy("_part", key).orderBy("_pos")
+    rows = rows.withColumn(out, F.lag(value).over(local))
+    last = rows.groupBy("_part").agg(F.max(F.struct("_pos", F.col(key).alias("k"),
+                                                    F.col(value).alias("v"))).alias("_l"))
+    # One row per partition: the preceding partition's last (key, value).
+    carry = last.select((F.col("_part") + 1).alias("_part"), F.col("_l.k").alias("_ck"),
+                        F.col("_l.v").alias("_cv"))
+    joined = rows.join(F.broadcast(carry), "_part", "left")
+    first_of_key = F.col(out).isNull() & (F.row_number().over(local) == 1)
+    fill = F.when(first_of_key & (F.col("_ck") == F.col(key)), F.col("_cv")).otherwise(F.col(out))
+    return joined.withColumn(out, fill).drop("_pos", "_part", "_ck", "_cv")
 
 
 def dense_sequence(df: DataFrame, order: Sequence[Column], out: str = "seq", offset: int = 0) -> DataFrame:

@@ -59,13 +59,12 @@ def level_change_events(log: DataFrame) -> DataFrame:
     """Every play whose level differs from the same user's previous play.
 
     Plays are ordered per user by (ts, sessionId, itemInSession).  The
-    previous play is found per (user, UTC day) with a day-to-day carry, so
-    a user holding a large share of all plays is spread over many tasks.
+    previous play is found over range partitions of (user, time), so a user
+    holding a large share of all plays is spread over many tasks.
     """
     up = user_plays(log).select("user_id", "ts", "sessionId", "itemInSession", "level")
     order = ["ts", "sessionId", "itemInSession", "level"]
-    prev = with_previous(up, "user_id", order, "level", F.floor(F.col("ts") / 86_400_000),
-                         out="from_level")
+    prev = with_previous(up, "user_id", order, "level", out="from_level")
     changes = prev.filter(F.col("from_level").isNotNull() & F.col("level").isNotNull()
                           & (F.col("from_level") != F.col("level")))
     return changes.select("user_id", epoch_millis_ntz("ts").alias("change_time"),

@@ -40,26 +40,34 @@ class StarPaths:
         self.lookup = path_join(warehouse, "song_lookup")
 
 
-def _months(df: DataFrame) -> list[tuple[int, int]]:
-    # The calendar months of one micro-batch: a handful of values at most.
-    return [(r["year"], r["month"]) for r in df.select("year", "month").distinct().collect()]
+def _extent(df: DataFrame):
+    """Calendar months and start-time range of one micro-batch (one small row)."""
+    row = df.agg(F.collect_set(F.struct("year", "month")).alias("months"),
+                 F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
+    return [(m["year"], m["month"]) for m in row["months"]], row["lo"], row["hi"]
 
 
-def _in_months(df: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+def _stored_near(df: DataFrame, months: list[tuple[int, int]], lo, hi) -> DataFrame:
+    """Stored rows that could repeat the batch: its partitions, its time range.
+
+    The month list prunes partitions; the time range lets Parquet min/max
+    statistics skip row groups of other days within those months.
+    """
     cond = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m)
                                         for y, m in months])
-    return df.filter(cond)
+    return df.filter(cond & F.col("start_time").between(lo, hi))
 
 
 def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, key: str, schema) -> None:
-    months = _months(rows)
+    months, lo, hi = _extent(rows)
     if not months:
         return
     if fs.exists(spark, path):
-        stored = _in_months(spark.read.schema(schema).parquet(path), months)
+        stored = _stored_near(spark.read.schema(schema).parquet(path), months, lo, hi)
         rows = rows.join(stored.select(key, "year", "month"), [key, "year", "month"], "left_anti")
-    rows.hint("rebalance", "year", "month").write.mode("append") \
-        .partitionBy("year", "month").parquet(path)
+    (rows.repartitionByRange("year", "month", "start_time")
+     .sortWithinPartitions("year", "month", "start_time")
+     .write.mode("append").partitionBy("year", "month").parquet(path))
 
 
 def _merge_users(spark: SparkSession, plays: DataFrame, path: str) -> None:

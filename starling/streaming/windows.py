@@ -12,16 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starling.functions.columns import digits_to_long, is_digits
-from starling.plans.star import PLAY_PAGE
-from starling.schemas import EVENT_FIELDS
+from starling.functions.columns import digits_to_long, is_digits, row_key
+from starling.plans.star import EVENT_KEY_FIELDS, PLAY_PAGE
 from starling.streaming.log_stream import (DEFAULT_LATENESS, read_log_stream, run_available,
                                            utc_ntz, with_event_time)
 
 
 def _distinct_events(stream: DataFrame) -> DataFrame:
-    # event_time is part of the key, so the watermark can expire old keys.
-    return stream.dropDuplicates([*EVENT_FIELDS, "event_time"])
+    """Drop repeats of an event across batches, keeping 16-byte keys in state.
+
+    The state holds the MD5 of the event's fields (not the fields), and
+    event_time is part of the key so the watermark can expire old keys.
+    """
+    keyed = stream.withColumn("_event_key", F.unhex(row_key(EVENT_KEY_FIELDS)))
+    return keyed.dropDuplicates(["_event_key", "event_time"]).drop("_event_key")
 
 
 def plays_per_hour(stream: DataFrame) -> DataFrame:

@@ -54,9 +54,9 @@ def test_checks_read_only_the_columns_they_need(spark, small_root):
         ["biryear", "depdate", "gender", "i94addr", "i94mode"]
 
 
-def test_previous_play_window_is_split_by_day(spark, small_root):
+def test_previous_play_window_is_split_by_range_partition(spark, small_root):
     plan = _plan(music_jobs.level_change_events(spark, small_root))
-    assert "_bucket" in plan and "Window [lag(level" in plan
+    assert "Window [lag(level" in plan and "[_part" in plan.split("Window [lag(level")[1]
 
 
 def test_keyed_picks_aggregate_before_the_shuffle(spark, small_root):
