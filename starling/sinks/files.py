@@ -69,3 +69,29 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
 
 __all__ = ["write_partitioned", "clustered", "write_clustered", "write_quoted_csv",
            "read_quoted_csv", "rebalanced", "F"]
+
+
+def append_csv(spark, csv_path: str, table: str, target_schema, source_names: dict | None = None,
+               partition_by=()) -> int:
+    """Append a CSV file (with a header) into the named columns of a Parquet table.
+
+    Columns are matched by name (``source_names`` maps target -> CSV header
+    where they differ), converted with ``try_cast``, and missing ones are
+    NULL.  Returns the number of rows appended.
+    """
+    names = source_names or {}
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True) \
+        .csv(csv_path)
+    present = set(raw.columns)
+    cols = []
+    for field in target_schema.fields:
+        src = names.get(field.name, field.name)
+        col = F.col(f"`{src}`").try_cast(field.dataType) if src in present \
+            else F.lit(None).cast(field.dataType)
+        cols.append(col.alias(field.name))
+    rows = raw.select(*cols)
+    writer = rows.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(table)
+    return spark.read.csv(csv_path, header=True).count()

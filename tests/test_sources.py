@@ -118,3 +118,16 @@ def test_jdbc_round_trip(spark, tmp_root):
     write_jdbc(df.limit(10), url, "T_ROUND")
     back = read_jdbc(spark, url, "T_ROUND", column="ID", lower=0, upper=100, num_partitions=4)
     assert back.count() == 110 and back.rdd.getNumPartitions() == 4
+
+
+def test_append_csv_into_named_columns(spark, tmp_root):
+    from starling.sinks.files import append_csv
+    path = os.path.join(tmp_root, "batch.csv")
+    _write(path, "level,userId,extra\npaid,7,x\nfree,8,y\n")
+    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("level", T.StringType()),
+                           T.StructField("gender", T.StringType())])
+    table = os.path.join(tmp_root, "users")
+    assert append_csv(spark, path, table, schema, {"user_id": "userId"}) == 2
+    append_csv(spark, path, table, schema, {"user_id": "userId"})
+    rows = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert rows == [(7, "paid", None), (7, "paid", None), (8, "free", None), (8, "free", None)]
