@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from starling.functions.columns import digits_to_long, epoch_millis_ntz, file_date_of, is_digits
-from starling.operators.keyed import first_per_key
 from starling.operators.ordered import with_previous
 from starling.plans.star import PLAY_PAGE, STAR_CTES_SQL, dim_users, user_plays
 from starling.schemas import EVENT_FIELDS
@@ -170,7 +169,3 @@ SELECT log_file, any_value(file_date) AS file_date, CAST(sum(n) AS BIGINT) AS ro
                 THEN n ELSE 0 END) AS BIGINT) AS late_rows
 FROM d GROUP BY log_file
 """
-
-__all__ = ["identified_events", "session_stats", "user_activity_summary", "level_change_events",
-           "approx_session_length_quantiles", "approx_daily_active_users", "source_manifest",
-           "first_per_key"]

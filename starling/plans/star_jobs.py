@@ -203,8 +203,8 @@ def compact_partitioned(spark: SparkSession, src: str, dst: str, partition_by: l
     plan = spark.createDataFrame(sizes, [*partition_by, "_files"]).select(
         *[F.col(c).cast(key_types[c]).alias(c) for c in partition_by], "_files")
     bounds = df.groupBy(*partition_by).agg(F.min(sort_by).alias("_lo"), F.max(sort_by).alias("_hi"))
-    span = (F.unix_micros(F.col("_hi").cast("timestamp")) - F.unix_micros(F.col("_lo").cast("timestamp")) + 1)
-    offset = F.unix_micros(F.col(sort_by).cast("timestamp")) - F.unix_micros(F.col("_lo").cast("timestamp"))
+    span = F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col("_hi")) + 1
+    offset = F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col(sort_by))
     sliced = (df.join(F.broadcast(plan), partition_by).join(F.broadcast(bounds), partition_by)
               .withColumn("_slice", F.floor(offset * F.col("_files") / span)))
     total = max(1, sum(s[-1] for s in sizes))

@@ -53,9 +53,9 @@ def air_arrivals(arrivals: DataFrame) -> DataFrame:
 def fact_arrivals(arrivals: DataFrame) -> DataFrame:
     """Air arrivals, typed, with decoded dates and defaults for missing values."""
     a = air_arrivals(arrivals)
-    as_int = lambda c: F.col(c).cast("int")
+    as_int = lambda c: F.col(c).try_cast("int")
     return a.select(
-        F.col("cicid").cast("bigint").alias("cicid"),
+        F.col("cicid").try_cast("bigint").alias("cicid"),
         as_int("i94yr").alias("i94yr"), as_int("i94mon").alias("i94mon"),
         as_int("i94cit").alias("i94cit"), as_int("i94res").alias("i94res"),
         "i94port",
@@ -73,7 +73,7 @@ def fact_arrivals(arrivals: DataFrame) -> DataFrame:
 def landed_air_arrivals(arrivals: DataFrame) -> DataFrame:
     """All 28 raw columns of air arrivals plus integer year and month partitions."""
     return air_arrivals(arrivals).withColumns({
-        "year": F.col("i94yr").cast("int"), "month": F.col("i94mon").cast("int")})
+        "year": F.col("i94yr").try_cast("int"), "month": F.col("i94mon").try_cast("int")})
 
 
 # --------------------------------------------------------------------------
@@ -124,7 +124,7 @@ def dim_temperatures(temperatures: DataFrame, country: str = US_COUNTRY) -> Data
 # --------------------------------------------------------------------------
 
 def arrivals_by_mode(arrivals: DataFrame, modes: DataFrame) -> DataFrame:
-    counts = arrivals.groupBy(F.col("i94mode").cast("int").alias("i94mode")) \
+    counts = arrivals.groupBy(F.col("i94mode").try_cast("int").alias("i94mode")) \
         .agg(F.count(F.lit(1)).alias("arrivals"))
     return counts.join(modes, counts.i94mode == modes.mode_id, "left") \
         .select("i94mode", "mode_name", "arrivals")
@@ -146,7 +146,7 @@ def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("travellers"),
         F.count(stay).alias("usable"),
         F.avg(stay).alias("avg_stay_days"),
-        F.max(stay).cast("int").alias("max_stay_days"))
+        F.max(stay).try_cast("int").alias("max_stay_days"))
 
 
 def state_arrivals_vs_demographics(arrivals: DataFrame, states: DataFrame,
@@ -222,10 +222,11 @@ def decode_arrivals(arrivals: DataFrame, countries: DataFrame, ports: DataFrame,
     decoded in one pass without a shuffle.
     """
     a = arrivals.select(
-        F.col("cicid").cast("bigint").alias("cicid"),
-        F.col("i94cit").cast("int").alias("_cit"), F.col("i94res").cast("int").alias("_res"),
+        F.col("cicid").try_cast("bigint").alias("cicid"),
+        F.col("i94cit").try_cast("int").alias("_cit"), F.col("i94res").try_cast("int").alias("_res"),
         F.col("i94port").alias("_port"), F.col("i94addr").alias("_addr"),
-        F.col("i94mode").cast("int").alias("_mode"), F.col("i94visa").cast("int").alias("_visa"))
+        F.col("i94mode").try_cast("int").alias("_mode"),
+        F.col("i94visa").try_cast("int").alias("_visa"))
     cit = countries.select(F.col("country_code").alias("_cit"), F.col("country_name").alias("citizenship"))
     res = countries.select(F.col("country_code").alias("_res"), F.col("country_name").alias("residence"))
     out = (a.join(cit, "_cit", "left").join(res, "_res", "left")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -88,6 +87,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-__all__ = ["build_session", "checkpoint_root", "ensure_checkpoint_dir", "scratch_path",
-           "path_join", "local_path", "RECOMMENDED_CONF", "os"]

@@ -67,9 +67,6 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols) if cols else df.hint("rebalance")
 
 
-__all__ = ["write_partitioned", "clustered", "write_clustered", "write_quoted_csv",
-           "read_quoted_csv", "rebalanced", "F"]
-
 
 def append_csv(spark, csv_path: str, table: str, target_schema, source_names: dict | None = None,
                partition_by=()) -> int:
