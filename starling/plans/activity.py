@@ -169,3 +169,38 @@ SELECT log_file, any_value(file_date) AS file_date, CAST(sum(n) AS BIGINT) AS ro
                 THEN n ELSE 0 END) AS BIGINT) AS late_rows
 FROM d GROUP BY log_file
 """
+
+
+def weekly_retention(log: DataFrame) -> DataFrame:
+    """Share of each first-play week's listeners who play again N weeks later.
+
+    Weeks start on Monday (UTC).  A user's cohort is the week of their first
+    play; ``weeks_since`` 0 is that week itself (retention 1.0).  The work is
+    on one row per (user, week) with a play, so it stays small per user.
+    """
+    week = F.to_date(F.date_trunc("week", epoch_millis_ntz("ts")))
+    user_weeks = user_plays(log).select("user_id", week.alias("week")).distinct()
+    first = user_weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (user_weeks.join(first, "user_id")
+              .withColumn("weeks_since",
+                          (F.datediff("week", "cohort_week") / 7).cast("int"))
+              .groupBy("cohort_week", "weeks_since")
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    return (active.join(sizes, "cohort_week")
+            .select("cohort_week", "weeks_since", "cohort_users", "active_users",
+                    (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
+WEEKLY_RETENTION_SQL = f"""
+WITH {STAR_CTES_SQL},
+uw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week FROM user_plays),
+f AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY 1),
+s AS (SELECT cohort_week, count(*) AS cohort_users FROM f GROUP BY 1),
+a AS (SELECT f.cohort_week, CAST((uw.week - f.cohort_week) / 7 AS INTEGER) AS weeks_since,
+             count(*) AS active_users
+      FROM uw JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT a.cohort_week, a.weeks_since, s.cohort_users, a.active_users,
+       a.active_users / s.cohort_users AS retention
+FROM a JOIN s USING (cohort_week)
+"""

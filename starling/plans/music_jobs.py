@@ -150,3 +150,7 @@ def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 def source_manifest(spark: SparkSession, root: str) -> DataFrame:
     return A.source_manifest(_log(spark, root))
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return A.weekly_retention(_log(spark, root))

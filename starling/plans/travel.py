@@ -236,3 +236,17 @@ def decode_arrivals(arrivals: DataFrame, countries: DataFrame, ports: DataFrame,
            .join(visas.select(F.col("visa_id").alias("_visa"), "visa_name"), "_visa", "left"))
     return out.select("cicid", "citizenship", "residence", "port_name", "state_name", "mode_name",
                       "visa_name")
+
+
+def port_seasonality(fact: DataFrame, ports: DataFrame) -> DataFrame:
+    """Air arrivals per port and month with the month's share of the port's year.
+
+    Arrivals are counted per (port, year, month) first, so the share is
+    computed over a few rows per port however busy the port is.
+    """
+    monthly = fact.groupBy("i94port", "i94yr", "i94mon").agg(F.count(F.lit(1)).alias("arrivals"))
+    yearly = monthly.groupBy("i94port", "i94yr").agg(F.sum("arrivals").alias("_year"))
+    return (monthly.join(yearly, ["i94port", "i94yr"])
+            .join(ports, monthly.i94port == ports.port_code, "left")
+            .select("i94port", "port_name", "i94yr", "i94mon", "arrivals",
+                    (F.col("arrivals") / F.col("_year")).alias("share_of_year")))

@@ -176,3 +176,8 @@ def build_travel_warehouse(spark: SparkSession, root: str, out: str | None = Non
         tbl.publish(df, path_join(out, name), checks=[Q.require_unique(TRAVEL_KEYS[name])],
                     expected_rows=expected.get(name))
     return Q.row_counts({name: tbl.read_current(spark, path_join(out, name)) for name in built})
+
+
+def port_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return T.port_seasonality(T.fact_arrivals(read_raw(spark, root, "arrivals")),
+                              T.dim_ports(_pairs(spark, root)))

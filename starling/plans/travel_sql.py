@@ -184,3 +184,11 @@ WITH {_PAIRS}
 SELECT section, list({{'key': code, 'val': label}} ORDER BY file_name, line_no) AS pairs
 FROM pairs GROUP BY section
 """
+
+PORT_SEASONALITY_SQL = f"""
+WITH {CODE_CTES}, fact AS ({FACT_ARRIVALS_SQL}),
+m AS (SELECT i94port, i94yr, i94mon, count(*) AS arrivals FROM fact GROUP BY 1, 2, 3),
+y AS (SELECT i94port, i94yr, sum(arrivals) AS total FROM m GROUP BY 1, 2)
+SELECT m.i94port, p.port_name, m.i94yr, m.i94mon, m.arrivals, m.arrivals / y.total AS share_of_year
+FROM m JOIN y USING (i94port, i94yr) LEFT JOIN ports p ON p.port_code = m.i94port
+"""

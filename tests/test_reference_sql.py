@@ -42,6 +42,7 @@ CASES = [
     ("user_activity_summary", music_jobs.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL),
     ("level_change_events", music_jobs.level_change_events, activity.LEVEL_CHANGE_EVENTS_SQL),
     ("source_manifest", music_jobs.source_manifest, activity.SOURCE_MANIFEST_SQL),
+    ("weekly_retention", music_jobs.weekly_retention, activity.WEEKLY_RETENTION_SQL),
     ("flatten_events", serving.run_flatten_events, serving.FLATTEN_EVENTS_SQL),
     ("plays_by_session", serving.run_plays_by_session, serving.PLAYS_BY_SESSION_SQL),
     ("plays_by_user_session", serving.run_plays_by_user_session, serving.PLAYS_BY_USER_SESSION_SQL),
@@ -91,6 +92,7 @@ CASES = [
     ("temperature_coverage", travel_jobs.temperature_coverage, travel_sql.TEMPERATURE_COVERAGE_SQL),
     ("link_geography", travel_jobs.link_geography, travel_sql.LINK_GEOGRAPHY_SQL),
     ("decode_arrivals", travel_jobs.decode_arrivals, travel_sql.DECODE_ARRIVALS_SQL),
+    ("port_seasonality", travel_jobs.port_seasonality, travel_sql.PORT_SEASONALITY_SQL),
 ]
 
 
