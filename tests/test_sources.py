@@ -131,3 +131,10 @@ def test_append_csv_into_named_columns(spark, tmp_root):
     append_csv(spark, path, table, schema, {"user_id": "userId"})
     rows = sorted(tuple(r) for r in spark.read.parquet(table).collect())
     assert rows == [(7, "paid", None), (7, "paid", None), (8, "free", None), (8, "free", None)]
+
+
+def test_command_line_runner_writes_a_job_result(spark, small_root, tmp_root):
+    from starling.cli import main
+    out = os.path.join(tmp_root, "top")
+    assert main(["top_artists", small_root, "--param", "k=3", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 3
