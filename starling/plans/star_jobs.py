@@ -120,10 +120,18 @@ def build_star_schema(spark: SparkSession, root: str, out: str | None = None) ->
     return Q.row_counts(counts)
 
 
-def quality_gate_star(spark: SparkSession, root: str, raise_on_failure: bool = True) -> DataFrame:
-    """Run the star schema's default checks, report all, then fail if any failed."""
+def quality_gate_star(spark: SparkSession, root: str, raise_on_failure: bool = True,
+                      warehouse: str | None = None) -> DataFrame:
+    """Run the star schema's default checks, report all, then fail if any failed.
+
+    With ``warehouse`` (the ``out`` folder of :func:`build_star_schema`) the
+    published tables are checked; otherwise the tables are built from ``root``.
+    """
     log, catalog = read_raw(spark, root, "activity_log"), read_raw(spark, root, "song_catalog")
-    t = build_star_tables(log, catalog)
+    if warehouse:
+        t = {name: tables.read_current(spark, path_join(warehouse, name)) for name in STAR_LAYOUT}
+    else:
+        t = build_star_tables(log, catalog)
     count = lambda df: df.agg(F.count(F.lit(1)))
     checks = [
         Q.Check("songs_rows", count(t["songs"]), count(catalog.select("song_id").distinct())),

@@ -67,9 +67,13 @@ REPORTS = {"plays_per_hour": plays_per_hour, "daily_active_users": daily_active_
 
 
 def run_report(spark: SparkSession, report: str, landing: str, out: str, checkpoint: str,
-               max_files_per_trigger: int | None = None,
-               lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Run one report over every file available now; return all finished windows."""
+               max_files_per_trigger: int | None = None, lateness: str = DEFAULT_LATENESS,
+               every: str | None = None):
+    """Run one report over every file available now; return all finished windows.
+
+    With ``every`` the report keeps running on that trigger and the running
+    ``StreamingQuery`` is returned instead.
+    """
     stream = with_event_time(read_log_stream(spark, landing, max_files_per_trigger), lateness)
-    run_available(REPORTS[report](stream), checkpoint, path=out)
-    return spark.read.parquet(out)
+    q = run_available(REPORTS[report](stream), checkpoint, path=out, every=every)
+    return q if every else spark.read.parquet(out)

@@ -158,3 +158,12 @@ def test_reload_month_reads_only_its_folder_and_keeps_other_months(spark, tmp_ro
     again = star_jobs.reload_month_partition(spark, tmp_root, 2023, 1, fact_table=table).collect()
     assert {r.songplay_id for r in again} == {r.songplay_id for r in jan}
     assert spark.read.parquet(table).count() == 2
+
+
+def test_quality_gate_checks_published_tables(spark, small_root, tmp_root):
+    out = f"{tmp_root}/star"
+    counts = {r.table_name: r.row_count for r in star_jobs.build_star_schema(spark, small_root, out).collect()}
+    report = star_jobs.quality_gate_star(spark, small_root, warehouse=out).collect()
+    assert all(r.passed for r in report) and len(report) == 5
+    again = {r.table_name: r.row_count for r in star_jobs.build_star_schema(spark, small_root, out).collect()}
+    assert again == counts
