@@ -138,3 +138,14 @@ def test_command_line_runner_writes_a_job_result(spark, small_root, tmp_root):
     out = os.path.join(tmp_root, "top")
     assert main(["top_artists", small_root, "--param", "k=3", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 3
+
+
+def test_stage_period_replaces_the_staging_table_with_one_month(spark, tmp_root):
+    root = os.path.join(tmp_root, "log_data")
+    _write(f"{root}/2019/01/2019-01-02-events.json", json.dumps({"song_id": "A"}) + "\n")
+    _write(f"{root}/2019/02/2019-02-02-events.json", json.dumps({"song_id": "B"}) + "\n")
+    table = os.path.join(tmp_root, "staging")
+    jan = files.stage_period(spark, root, dt.date(2019, 1, 15), table, SONG_CATALOG)
+    assert [r.song_id for r in jan.collect()] == ["A"]
+    feb = files.stage_period(spark, root, dt.date(2019, 2, 1), table, SONG_CATALOG)
+    assert [r.song_id for r in feb.collect()] == ["B"]
