@@ -204,3 +204,41 @@ SELECT a.cohort_week, a.weeks_since, s.cohort_users, a.active_users,
        a.active_users / s.cohort_users AS retention
 FROM a JOIN s USING (cohort_week)
 """
+
+
+UPGRADE_PAGE = "Submit Upgrade"
+ADVERT_PAGE = "Roll Advert"
+
+
+def ad_exposure_before_upgrade(log: DataFrame) -> DataFrame:
+    """Adverts per session before a user's first upgrade, against users who never upgrade.
+
+    For users who upgrade, only events before their first upgrade count; for
+    the others, all of their events do.
+    """
+    ev = identified_events(log)
+    first_up = (ev.filter(F.col("page") == UPGRADE_PAGE).groupBy("user_id")
+                .agg(F.min("ts").alias("_up")))
+    span = (ev.join(first_up, "user_id", "left")
+            .filter(F.col("_up").isNull() | (F.col("ts") < F.col("_up"))))
+    per_user = span.groupBy("user_id").agg(
+        F.max(F.col("_up").isNotNull()).alias("upgraded"),
+        F.countDistinct("sessionId").alias("sessions"),
+        F.sum((F.col("page") == ADVERT_PAGE).cast("long")).alias("adverts"))
+    return per_user.groupBy("upgraded").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("sessions").cast("bigint").alias("sessions"),
+        F.sum("adverts").cast("bigint").alias("adverts")).withColumn(
+        "adverts_per_session", F.col("adverts") / F.col("sessions"))
+
+
+AD_EXPOSURE_BEFORE_UPGRADE_SQL = """
+WITH ev AS (SELECT DISTINCT * EXCLUDE (log_file), TRY_CAST(userId AS BIGINT) AS user_id
+            FROM activity_log WHERE ts IS NOT NULL AND regexp_full_match(userId, '[0-9]+')),
+up AS (SELECT user_id, min(ts) AS up FROM ev WHERE page = 'Submit Upgrade' GROUP BY 1),
+span AS (SELECT ev.*, up.up FROM ev LEFT JOIN up USING (user_id) WHERE up.up IS NULL OR ev.ts < up.up),
+per_user AS (SELECT user_id, bool_or(up IS NOT NULL) AS upgraded, count(DISTINCT sessionId) AS sessions,
+                    count(*) FILTER (WHERE page = 'Roll Advert') AS adverts FROM span GROUP BY 1)
+SELECT upgraded, count(*) AS users, CAST(sum(sessions) AS BIGINT) AS sessions,
+       CAST(sum(adverts) AS BIGINT) AS adverts, sum(adverts) / sum(sessions) AS adverts_per_session
+FROM per_user GROUP BY 1
+"""

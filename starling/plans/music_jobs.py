@@ -154,3 +154,7 @@ def source_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
     return A.weekly_retention(_log(spark, root))
+
+
+def ad_exposure_before_upgrade(spark: SparkSession, root: str) -> DataFrame:
+    return A.ad_exposure_before_upgrade(_log(spark, root))

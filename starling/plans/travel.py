@@ -250,3 +250,22 @@ def port_seasonality(fact: DataFrame, ports: DataFrame) -> DataFrame:
             .join(ports, monthly.i94port == ports.port_code, "left")
             .select("i94port", "port_name", "i94yr", "i94mon", "arrivals",
                     (F.col("arrivals") / F.col("_year")).alias("share_of_year")))
+
+
+def visa_overstay_rate(arrivals: DataFrame) -> DataFrame:
+    """Per visa type: usable air stays with a real admitted-until date, and how many
+    of them end after that date.
+
+    ``dtaddto`` is ``mmddyyyy``; other values (such as ``D/S``, duration of
+    status) carry no date and are left out.
+    """
+    a = air_arrivals(arrivals)
+    usable = (F.col("depdate").isNotNull() & (F.col("depdate") != 0)
+              & (F.col("depdate") >= F.col("arrdate")))
+    limit = F.when(F.col("dtaddto").rlike(r"^\d{8}$"), F.try_to_date("dtaddto", "MMddyyyy"))
+    rows = a.filter(usable).withColumn("_limit", limit).filter(F.col("_limit").isNotNull())
+    over = sas_date("depdate") > F.col("_limit")
+    return rows.groupBy("visatype").agg(
+        F.count(F.lit(1)).alias("stays_with_limit"),
+        F.count_if(over).alias("overstays")).withColumn(
+        "overstay_rate", F.col("overstays") / F.col("stays_with_limit"))

@@ -181,3 +181,7 @@ def build_travel_warehouse(spark: SparkSession, root: str, out: str | None = Non
 def port_seasonality(spark: SparkSession, root: str) -> DataFrame:
     return T.port_seasonality(T.fact_arrivals(read_raw(spark, root, "arrivals")),
                               T.dim_ports(_pairs(spark, root)))
+
+
+def visa_overstay_rate(spark: SparkSession, root: str) -> DataFrame:
+    return T.visa_overstay_rate(read_raw(spark, root, "arrivals"))

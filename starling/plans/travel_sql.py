@@ -192,3 +192,14 @@ y AS (SELECT i94port, i94yr, sum(arrivals) AS total FROM m GROUP BY 1, 2)
 SELECT m.i94port, p.port_name, m.i94yr, m.i94mon, m.arrivals, m.arrivals / y.total AS share_of_year
 FROM m JOIN y USING (i94port, i94yr) LEFT JOIN ports p ON p.port_code = m.i94port
 """
+
+VISA_OVERSTAY_RATE_SQL = """
+WITH a AS (
+  SELECT visatype, CAST(DATE '1960-01-01' + CAST(floor(depdate) AS INTEGER) AS DATE) AS dep,
+         CASE WHEN regexp_full_match(dtaddto, '\\d{8}') THEN TRY_CAST(TRY_STRPTIME(dtaddto, '%m%d%Y') AS DATE) END AS lim
+  FROM arrivals
+  WHERE i94mode = 1 AND depdate IS NOT NULL AND depdate <> 0 AND depdate >= arrdate)
+SELECT visatype, count(*) AS stays_with_limit, count(*) FILTER (WHERE dep > lim) AS overstays,
+       count(*) FILTER (WHERE dep > lim) / count(*) AS overstay_rate
+FROM a WHERE lim IS NOT NULL GROUP BY 1
+"""

@@ -43,6 +43,8 @@ CASES = [
     ("level_change_events", music_jobs.level_change_events, activity.LEVEL_CHANGE_EVENTS_SQL),
     ("source_manifest", music_jobs.source_manifest, activity.SOURCE_MANIFEST_SQL),
     ("weekly_retention", music_jobs.weekly_retention, activity.WEEKLY_RETENTION_SQL),
+    ("ad_exposure_before_upgrade", music_jobs.ad_exposure_before_upgrade,
+     activity.AD_EXPOSURE_BEFORE_UPGRADE_SQL),
     ("flatten_events", serving.run_flatten_events, serving.FLATTEN_EVENTS_SQL),
     ("plays_by_session", serving.run_plays_by_session, serving.PLAYS_BY_SESSION_SQL),
     ("plays_by_user_session", serving.run_plays_by_user_session, serving.PLAYS_BY_USER_SESSION_SQL),
@@ -93,6 +95,7 @@ CASES = [
     ("link_geography", travel_jobs.link_geography, travel_sql.LINK_GEOGRAPHY_SQL),
     ("decode_arrivals", travel_jobs.decode_arrivals, travel_sql.DECODE_ARRIVALS_SQL),
     ("port_seasonality", travel_jobs.port_seasonality, travel_sql.PORT_SEASONALITY_SQL),
+    ("visa_overstay_rate", travel_jobs.visa_overstay_rate, travel_sql.VISA_OVERSTAY_RATE_SQL),
 ]
 
 
