@@ -28,10 +28,12 @@ def clustered(df: DataFrame, cluster_by: Sequence[str], sort_by: Sequence[str] =
     Each output file then covers a narrow, contiguous key range, so Parquet
     min/max statistics let a point lookup on the cluster key skip almost
     every file (the effect of a partition key plus clustering columns).
+    Without ``partitions``, adaptive execution merges adjacent ranges up to
+    its advisory size, so file sizes follow the data volume.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return (df.repartitionByRange(n, *cluster_by)
-            .sortWithinPartitions(*cluster_by, *sort_by))
+    ranged = df.repartitionByRange(partitions, *cluster_by) if partitions \
+        else df.repartitionByRange(*cluster_by)
+    return ranged.sortWithinPartitions(*cluster_by, *sort_by)
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
