@@ -118,6 +118,10 @@ def test_segments_are_nearest_centres(spark, mid_root):
     model = learning.fit_segments(feats, k=4)
     centres = np.array([c for c in model.stages[-1].clusterCenters()])
     rows = model.transform(feats).select("features", "segment").collect()
-    for r in rows:
-        x = r.features.toArray()
-        assert int(np.argmin(((centres - x) ** 2).sum(axis=1))) == r.segment
+    points = np.array([r.features.toArray() for r in rows])
+    labels = np.array([r.segment for r in rows])
+    for x, label in zip(points, labels):
+        assert int(np.argmin(((centres - x) ** 2).sum(axis=1))) == label
+    # A converged k-means centre is the mean of its members.
+    for k in set(labels.tolist()):
+        assert np.allclose(points[labels == k].mean(axis=0), centres[k], atol=1e-3)
