@@ -6,9 +6,10 @@ A file stream feeds ``foreachBatch``; each micro-batch
   only facts whose stable ``songplay_id`` is not stored yet (the check reads
   only the year/month partitions the batch touches), so a replayed batch or
   a file delivered twice adds nothing;
-* merges its newest play per user into the users table by
-  (ts, sessionId, itemInSession), with those ordering columns stored, so a
-  late file can never roll a level back;
+* appends its newest play per user to the users update log, with the
+  ordering columns (ts, sessionId, itemInSession) stored; readers keep the
+  newest row per user, so a late file can never roll a level back and a
+  batch writes only its own users (merge on read);
 * appends calendar rows for start times not seen before.
 
 Progress lives in the stream checkpoint, and the tables themselves are the
@@ -30,12 +31,14 @@ from starling.sinks import fs, tables
 from starling.streaming.log_stream import read_log_stream, run_available
 
 USER_STATE = ["user_id", "first_name", "last_name", "gender", "level", "_ts", "_session", "_item"]
+USER_UPDATES = ("user_id bigint, first_name string, last_name string, gender string, level string, "
+                "_ts bigint, _session bigint, _item int")
 
 
 class StarPaths:
     def __init__(self, warehouse: str):
         self.facts = path_join(warehouse, "songplays")
-        self.users = path_join(warehouse, "users")
+        self.users = path_join(warehouse, "user_updates")
         self.time = path_join(warehouse, "time")
         self.lookup = path_join(warehouse, "song_lookup")
 
@@ -70,18 +73,21 @@ def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, key: str, sc
      .write.mode("append").partitionBy("year", "month").parquet(path))
 
 
-def _merge_users(spark: SparkSession, plays: DataFrame, path: str) -> None:
+def _append_user_updates(plays: DataFrame, path: str) -> None:
+    """Append the batch's newest row per user; a replayed batch appends equal rows,
+    which the newest-row pick on read absorbs."""
     up = plays.filter(is_digits("userId")).withColumn("user_id", digits_to_long("userId"))
     latest = star.latest_user_rows(up, extra=["ts", "sessionId", "itemInSession"]).select(
         "user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
         "gender", "level", F.col("ts").alias("_ts"), F.col("sessionId").alias("_session"),
         F.col("itemInSession").alias("_item"))
-    if tables.current_path(spark, path) is not None:
-        latest = latest.unionByName(tables.read_current(spark, path))
-    values = USER_STATE[1:]
+    latest.write.mode("append").parquet(path)
+
+
+def merged_users(updates: DataFrame) -> DataFrame:
+    """The newest row per user among all appended updates (same order as the batch build)."""
     order = ["_ts", "_session", "_item", "first_name", "last_name", "gender", "level"]
-    merged = last_per_key(latest, ["user_id"], order, values).select(*USER_STATE)
-    tables.publish(merged, path)
+    return last_per_key(updates, ["user_id"], order, USER_STATE[1:]).select(*USER_STATE)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, paths: StarPaths) -> None:
@@ -91,8 +97,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, paths: StarPaths) -> No
         facts = star.fact_from_plays(plays, lookup=tables.read_current(spark, paths.lookup)) \
             .select(*SONGPLAY_COLUMNS)
         _append_unseen(spark, facts, paths.facts, "songplay_id", SONGPLAYS)
-        if plays.filter(is_digits("userId")).limit(1).count():
-            _merge_users(spark, plays, paths.users)
+        _append_user_updates(plays, paths.users)
         starts = plays.select(epoch_millis_ntz("ts").alias("start_time")).distinct()
         parts = calendar_parts(F.col("start_time"))
         time_rows = starts.select("start_time", *[v.alias(k) for k, v in parts.items()])
@@ -118,10 +123,21 @@ def read_facts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def read_users(spark: SparkSession, warehouse: str) -> DataFrame:
-    return tables.read_current(spark, StarPaths(warehouse).users).select(
-        "user_id", "first_name", "last_name", "gender", "level")
+    updates = spark.read.schema(USER_UPDATES).parquet(StarPaths(warehouse).users)
+    return merged_users(updates).select("user_id", "first_name", "last_name", "gender", "level")
 
 
 def read_time(spark: SparkSession, warehouse: str) -> DataFrame:
     t = spark.read.schema(TIME).parquet(StarPaths(warehouse).time)
     return t.select("start_time", "hour", "day", "week", "month", "year", "weekday")
+
+
+def snapshot_users(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Publish the merged users as a table version (a maintenance step).
+
+    Readers that need the users table often can read the snapshot instead
+    of merging the whole update log each time.
+    """
+    snapshot = path_join(warehouse, "users")
+    tables.publish(read_users(spark, warehouse), snapshot)
+    return tables.read_current(spark, snapshot)

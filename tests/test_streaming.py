@@ -94,3 +94,14 @@ def test_incremental_load_equals_batch_build(spark, tmp_root):
     t = incremental.read_time(spark, wh)
     assert t.count() == star.dim_time(log).count()
     assert t.filter(F.col("weekday").isNull()).count() == 0
+
+
+def test_user_snapshot_equals_merged_updates(spark, tmp_root):
+    landing, wh, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "wh", "ckpt"))
+    land(spark, tmp_root, "song_catalog", [song("SO1")])
+    catalog = spark.read.parquet(os.path.join(tmp_root, "song_catalog.parquet"))
+    _deliver(landing, _day(1), DAY1, 1)
+    _deliver(landing, _day(3), DAY3, 2)
+    incremental.incremental_star_load(spark, landing, catalog, wh, ckpt, max_files_per_trigger=1)
+    snap = incremental.snapshot_users(spark, wh)
+    assert sorted(map(tuple, snap.collect())) == sorted(map(tuple, incremental.read_users(spark, wh).collect()))
