@@ -132,8 +132,9 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Source and target row counts of the song-play, arrivals and songs loads."""
     log, catalog = read_raw(spark, root, "activity_log"), read_raw(spark, root, "song_catalog")
     arrivals = read_raw(spark, root, "arrivals")
+    play_rows = star.shared_plays(log)
     pairs = [
-        ("songplays", star.plays(log), star.fact_songplays(log, catalog)),
+        ("songplays", play_rows, star.fact_from_plays(play_rows, catalog)),
         ("immigrants", travel.air_arrivals(arrivals), travel.fact_arrivals(arrivals)),
         ("songs", catalog.select("song_id").distinct(), star.dim_songs(catalog)),
     ]

@@ -85,6 +85,12 @@ def plays(log: DataFrame, extra_filter=None) -> DataFrame:
     return log.filter(cond).select(*EVENT_FIELDS).distinct()
 
 
+def shared_plays(log: DataFrame) -> DataFrame:
+    """Distinct plays written once to the checkpoint folder, for jobs that use them
+    several times: later uses read the copy instead of de-duplicating the log again."""
+    return plays(log).checkpoint(eager=True)
+
+
 def user_plays(log: DataFrame, extra_filter=None) -> DataFrame:
     """Distinct plays of identified users (``userId`` all digits), with ``user_id``."""
     cond = is_digits("userId")

@@ -26,28 +26,29 @@ DEFAULT_CUTOFF = _dt.date(2022, 12, 1)
 USER_ROW = ["user_id", "first_name", "last_name", "gender", "level", "last_ts"]
 
 
-def _dated_user_plays(log: DataFrame) -> DataFrame:
+def dated_user_plays(log: DataFrame) -> DataFrame:
+    """Distinct plays of identified users with the date of the earliest file they came in."""
     ev = distinct_events(log)
     return (ev.filter((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull() & is_digits("userId"))
             .withColumn("user_id", digits_to_long("userId"))
             .withColumn("_file_date", file_date_of("log_file")))
 
 
-def users_before(log: DataFrame, cutoff: _dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """The users table from plays in files dated before ``cutoff``, with ``last_ts``."""
-    plays = _dated_user_plays(log).filter(F.col("_file_date") < F.lit(cutoff))
+def users_before(plays: DataFrame, cutoff: _dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """The users table from dated plays in files dated before ``cutoff``, with ``last_ts``."""
+    plays = plays.filter(F.col("_file_date") < F.lit(cutoff))
     latest = latest_user_rows(plays, extra=["ts"])
     return latest.select("user_id", F.col("firstName").alias("first_name"),
                          F.col("lastName").alias("last_name"), "gender", "level",
                          epoch_millis_ntz("ts").alias("last_ts"))
 
 
-def user_batch(log: DataFrame, cutoff: _dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """One user row per play in files dated on or after ``cutoff``.
+def user_batch(plays: DataFrame, cutoff: _dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """One user row per dated play in files dated on or after ``cutoff``.
 
     ``_session`` and ``_item`` carry the play's position for tie-breaks.
     """
-    plays = _dated_user_plays(log).filter(F.col("_file_date") >= F.lit(cutoff))
+    plays = plays.filter(F.col("_file_date") >= F.lit(cutoff))
     return plays.select("user_id", F.col("firstName").alias("first_name"),
                         F.col("lastName").alias("last_name"), "gender", "level",
                         epoch_millis_ntz("ts").alias("last_ts"),
@@ -76,12 +77,13 @@ def apply_user_load(mode: str, target: DataFrame, batch: DataFrame) -> DataFrame
 def run_user_load(spark: SparkSession, root: str, mode: str, cutoff: _dt.date = DEFAULT_CUTOFF,
                   table: str | None = None) -> DataFrame:
     """Publish the target, load the batch with ``mode``, publish and return the result."""
-    log = read_raw(spark, root, "activity_log")
+    # The log is de-duplicated once; target and batch both read that copy.
+    plays = dated_user_plays(read_raw(spark, root, "activity_log")).checkpoint(eager=True)
     table = table or scratch_path(spark, "users")
     if tables.current_path(spark, table) is None:
-        tables.publish(users_before(log, cutoff), table)
+        tables.publish(users_before(plays, cutoff), table)
     target = tables.read_current(spark, table)
-    result = apply_user_load(mode, target, user_batch(log, cutoff))
+    result = apply_user_load(mode, target, user_batch(plays, cutoff))
     tables.publish(result.select(*USER_ROW), table)
     return tables.read_current(spark, table)
 
