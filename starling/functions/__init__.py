@@ -1,3 +1,5 @@
 """Column expressions shared by the pipelines."""
 
-from starling.functions.columns import *  # noqa: F401,F403
+from starling.functions import columns
+
+__all__ = ["columns"]

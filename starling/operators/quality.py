@@ -121,10 +121,6 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], raise_on_failure: bo
     return result
 
 
-def gate(check: Callable[[DataFrame], None]) -> Callable[[DataFrame], None]:
-    return check
-
-
 def require_unique(key: Sequence[str]) -> Callable[[DataFrame], None]:
     """A pre-publish check: no key value (with no NULL part) occurs twice."""
     def check(df: DataFrame) -> None:

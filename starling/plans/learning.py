@@ -51,7 +51,8 @@ def user_events(log: DataFrame) -> DataFrame:
 
 def behaviour_features(events: DataFrame) -> DataFrame:
     """One row per user: activity volume, page shares, level share and tenure."""
-    is_page = lambda p: (F.col("page") == p).cast("double")
+    def is_page(p):
+        return (F.col("page") == p).cast("double")
     agg = events.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("double").alias("events"),
         F.countDistinct("sessionId").cast("double").alias("sessions"),

@@ -132,7 +132,8 @@ def quality_gate_star(spark: SparkSession, root: str, raise_on_failure: bool = T
         t = {name: tables.read_current(spark, path_join(warehouse, name)) for name in STAR_LAYOUT}
     else:
         t = star_tables_from_plays(star.shared_plays(log), catalog)
-    count = lambda df: df.agg(F.count(F.lit(1)))
+    def count(df):
+        return df.agg(F.count(F.lit(1)))
     checks = [
         Q.Check("songs_rows", count(t["songs"]), count(catalog.select("song_id").distinct())),
         Q.Check("artists_rows", count(t["artists"]), count(catalog.select("artist_id").distinct())),

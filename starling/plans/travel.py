@@ -53,7 +53,9 @@ def air_arrivals(arrivals: DataFrame) -> DataFrame:
 def fact_arrivals(arrivals: DataFrame) -> DataFrame:
     """Air arrivals, typed, with decoded dates and defaults for missing values."""
     a = air_arrivals(arrivals)
-    as_int = lambda c: F.col(c).try_cast("int")
+
+    def as_int(c):
+        return F.col(c).try_cast("int")
     return a.select(
         F.col("cicid").try_cast("bigint").alias("cicid"),
         as_int("i94yr").alias("i94yr"), as_int("i94mon").alias("i94mon"),
@@ -82,7 +84,8 @@ def landed_air_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def dim_demographics(demographics: DataFrame) -> DataFrame:
     """Typed, renamed city demographics; missing veteran and foreign-born counts -> -999."""
-    num = lambda c: F.col(c).try_cast("int")
+    def num(c):
+        return F.col(c).try_cast("int")
     return demographics.select(
         "city", "state",
         F.col("median_age").try_cast("double").alias("median_age"),
@@ -200,7 +203,8 @@ def temperature_coverage(temperatures: DataFrame, country: str = US_COUNTRY) ->
 def link_geography(temperatures: DataFrame, demographics: DataFrame,
                    country: str = US_COUNTRY) -> DataFrame:
     """Temperature cities linked to demographic states; names fold case and blanks."""
-    fold = lambda c: F.lower(F.trim(F.col(c)))
+    def fold(c):
+        return F.lower(F.trim(F.col(c)))
     cities = (temperatures.filter(F.col("country") == country)
               .groupBy(fold("city").alias("_k")).agg(F.min("city").alias("city")))
     states = (demographics.groupBy(fold("city").alias("_k"))

@@ -28,7 +28,7 @@ def test_json_tree_reads_all_depths_and_keeps_malformed_lines(spark, tmp_root):
            + json.dumps({"song_id": "S3"}) + "\n{not json\n")
     _write(f"{root}/A/notes.txt", "ignored")
     df = files.read_json_tree(spark, root, SONG_CATALOG)
-    good, bad = files.split_malformed(df.cache())
+    good, bad = files.split_malformed(df)
     assert sorted(r.song_id for r in good.collect()) == ["S1", "S2", "S3"]
     assert bad.count() == 1
 
