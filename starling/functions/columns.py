@@ -13,7 +13,7 @@ from pyspark.sql import Column, functions as F
 __all__ = [
     "epoch_millis_ntz", "epoch_seconds_ntz", "calendar_parts", "weekday_number",
     "format_seconds", "sas_date", "SAS_MISSING_DATE", "digits_to_long", "is_digits",
-    "text_to_int", "whole_number_to_int", "row_key", "session_hash_key", "day_of",
+    "whole_number_to_int", "row_key", "session_hash_key",
     "epoch_millis_of", "file_date_of", "number_text",
 ]
 
@@ -46,11 +46,6 @@ def epoch_millis_of(ts: _dt.datetime | _dt.date) -> int:
     return int((ts - _dt.datetime(1970, 1, 1)).total_seconds() * 1000)
 
 
-def day_of(ts_millis: str | Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.to_date(epoch_millis_ntz(ts_millis))
-
-
 def weekday_number(ts: Column, convention: str = "sunday1") -> Column:
     """Day of week: ``sunday1`` (Sunday=1..Saturday=7), ``sunday0`` or ``monday0``."""
     if convention == "sunday1":
@@ -104,12 +99,6 @@ def digits_to_long(col: str | Column) -> Column:
     return F.when(is_digits(c), c.try_cast("bigint"))
 
 
-def text_to_int(col: str | Column) -> Column:
-    """Numeric text -> int, NULL when missing or not an integer literal."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trim(c).try_cast("int")
-
-
 def whole_number_to_int(col: str | Column) -> Column:
     """Numeric text -> int when it denotes a whole number (``12`` or ``12.0``)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -131,22 +131,6 @@ def require_unique(key: Sequence[str]) -> Callable[[DataFrame], None]:
     return check
 
 
-def require_not_null(cols: Sequence[str]) -> Callable[[DataFrame], None]:
-    def check(df: DataFrame) -> None:
-        row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-        bad = {c: row[c] for c in cols if row[c]}
-        if bad:
-            raise ValueError(f"NULL keys: {bad}")
-    return check
-
-
-def require_rows() -> Callable[[DataFrame], None]:
-    def check(df: DataFrame) -> None:
-        if not df.limit(1).collect():
-            raise ValueError("table is empty")
-    return check
-
-
 def require_key(key: Sequence[str]) -> Callable[[DataFrame], None]:
     """A pre-publish check in one pass: rows exist, no key part is NULL, no key repeats."""
     def check(df: DataFrame) -> None:

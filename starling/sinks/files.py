@@ -65,10 +65,6 @@ def read_quoted_csv(spark, path: str, schema) -> DataFrame:
             .option("nullValue", CSV_NULL).option("multiLine", True).csv(path))
 
 
-def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
-    return df.hint("rebalance", *cols) if cols else df.hint("rebalance")
-
-
 
 def append_csv(spark, csv_path: str, table: str, target_schema, source_names: dict | None = None,
                partition_by=()) -> int:

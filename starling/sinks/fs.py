@@ -31,17 +31,6 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = True) -> list[s
                   if (st.isDirectory() or not dirs_only))
 
 
-def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
-    """Number of data files under ``path``, at any depth."""
-    fs, p = _fs_and_path(spark, path)
-    it = fs.listFiles(p, True)
-    n = 0
-    while it.hasNext():
-        if it.next().getPath().getName().endswith(suffix):
-            n += 1
-    return n
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)
@@ -72,13 +61,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def content_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (from metadata, no data read)."""
     fs, p = _fs_and_path(spark, path)
