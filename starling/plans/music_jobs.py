@@ -36,9 +36,10 @@ def fact_songplays(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Write the song-play fact partitioned by year and month; report match counts."""
     out = out or scratch_path(spark, "songplays")
     fact = published(_fact(spark, root), "songplays", out, partition_by=["year", "month"])
-    matched = fact.filter(F.col("song_id").isNotNull()).count()
+    row = fact.agg(F.count_if(F.col("song_id").isNotNull()).alias("matched"),
+                   F.count_if(F.col("song_id").isNull()).alias("unmatched")).first()
     fs.write_text(spark, path_join(out, "_metrics.json"), json.dumps(
-        {"matched_plays": matched, "unmatched_plays": fact.count() - matched}))
+        {"matched_plays": row["matched"], "unmatched_plays": row["unmatched"]}))
     return fact
 
 

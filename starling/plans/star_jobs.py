@@ -113,10 +113,10 @@ def build_star_schema(spark: SparkSession, root: str, out: str | None = None) ->
         tables.publish(body, path_join(out, name), partition_by=parts,
                        checks=[Q.require_key(key)])
     counts = {name: tables.read_current(spark, path_join(out, name)) for name in STAR_LAYOUT}
-    fact = counts["songplays"]
-    _metrics(spark, out, {
-        "matched_plays": fact.filter(F.col("song_id").isNotNull()).count(),
-        "unmatched_plays": fact.filter(F.col("song_id").isNull()).count()})
+    match = counts["songplays"].agg(
+        F.count_if(F.col("song_id").isNotNull()).alias("matched"),
+        F.count_if(F.col("song_id").isNull()).alias("unmatched")).first()
+    _metrics(spark, out, {"matched_plays": match["matched"], "unmatched_plays": match["unmatched"]})
     return Q.row_counts(counts)
 
 
