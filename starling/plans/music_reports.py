@@ -1,8 +1,8 @@
 """Analytical reports over the song-play star schema.
 
 Each report is a pure function of the fact and dimension DataFrames (or of
-the raw inputs they derive from).  Literals of the original ad-hoc queries
-(k, year, month, session, title) are parameters; where a parameter has a
+the raw inputs they derive from).  The values a report is about (k, year,
+month, session, title) are parameters; where a parameter has a
 data-driven default (the busiest session, the most played title), the
 default is chosen inside the plan with an aggregate and a one-row join,
 never by pulling values to the driver.

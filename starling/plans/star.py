@@ -5,8 +5,7 @@ twice or late) and the song catalog (one row per song file).  Each builder
 is a pure ``DataFrame -> DataFrame`` function; the jobs in
 :mod:`starling.plans.star_jobs` write and check the results.
 
-Decisions that the different historical versions of this pipeline made
-differently are fixed here:
+The rules that define the tables:
 
 * an event is identified by all of its fields except the delivery file, so
   a file delivered twice adds nothing;
