@@ -45,8 +45,11 @@ class StarPaths:
 
 def _extent(df: DataFrame):
     """Calendar months and start-time range of one micro-batch (one small row)."""
+    # Bounds travel as text: a Python datetime literal would be read in the
+    # session time zone, while start_time is zone-free wall-clock time.
     row = df.agg(F.collect_set(F.struct("year", "month")).alias("months"),
-                 F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
+                 F.min("start_time").cast("string").alias("lo"),
+                 F.max("start_time").cast("string").alias("hi")).first()
     return [(m["year"], m["month"]) for m in row["months"]], row["lo"], row["hi"]
 
 
@@ -58,7 +61,8 @@ def _stored_near(df: DataFrame, months: list[tuple[int, int]], lo, hi) -> DataFr
     """
     cond = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m)
                                         for y, m in months])
-    return df.filter(cond & F.col("start_time").between(lo, hi))
+    return df.filter(cond & F.col("start_time").between(F.lit(lo).cast("timestamp_ntz"),
+                                                         F.lit(hi).cast("timestamp_ntz")))
 
 
 def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, key: str, schema) -> None:

@@ -105,3 +105,20 @@ def test_user_snapshot_equals_merged_updates(spark, tmp_root):
     incremental.incremental_star_load(spark, landing, catalog, wh, ckpt, max_files_per_trigger=1)
     snap = incremental.snapshot_users(spark, wh)
     assert sorted(map(tuple, snap.collect())) == sorted(map(tuple, incremental.read_users(spark, wh).collect()))
+
+
+def test_incremental_load_is_independent_of_the_session_time_zone(spark, tmp_root):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        landing, wh, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "wh", "ckpt"))
+        land(spark, tmp_root, "song_catalog", [song("SO1")])
+        catalog = spark.read.parquet(os.path.join(tmp_root, "song_catalog.parquet"))
+        _deliver(landing, _day(1), DAY1, 1)
+        incremental.incremental_star_load(spark, landing, catalog, wh, ckpt, max_files_per_trigger=1)
+        _deliver(landing, _day(1), DAY1, 2)      # the same file again, in a later batch
+        facts = incremental.incremental_star_load(spark, landing, catalog, wh, ckpt,
+                                                  max_files_per_trigger=1)
+        assert facts.count() == len(DAY1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
