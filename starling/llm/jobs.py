@@ -7,13 +7,18 @@ url, html) as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starling.llm import decontaminate, mixing, sharding, simhash, url_filter
+from starling.llm import (decontaminate, html_text, language_model, mixing, quality_model, quality_rules, sharding,
+                          simhash, toxicity, url_filter)
+from starling.llm.labelled import hash_fold
 from starling.llm.text import word_count
 from starling.session import ensure_checkpoint_dir, path_join
 
 SHARDS = 40
+# Scores from which a text counts as good, and as toxic.
+GOOD_FROM = 0.5
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +66,42 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near-duplicates."""
     groups = simhash.near_duplicates(read_table(spark, root, "documents"), shingle=3, max_distance=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _judged(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document's text is, learned from two thirds of the labels."""
+    docs, held_out = read_table(spark, root, "documents"), hash_fold(F.col("doc_id"), 3) == 1
+    model = quality_model.learn_quality(docs, read_table(spark, root, "labels"), ~held_out)
+    return _judged(quality_model.score_quality(docs, model), held_out, GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document's text is, learned from three quarters of the labels."""
+    docs, held_out = read_table(spark, root, "documents"), hash_fold(F.col("doc_id"), 4) == 2
+    model = toxicity.learn_toxicity(docs, read_table(spark, root, "labels"), ~held_out)
+    return _judged(toxicity.score_toxicity(docs, model), held_out, TOXIC_FROM)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts over each document's text, and whether the quality rules keep it."""
+    return quality_rules.judge_texts(read_table(spark, root, "documents"))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of each document's text, learned from six sevenths of the documents."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(hash_fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    model, counts = language_model.learn_language(docs.filter(~held_out))
+    return language_model.score_texts(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and the like."""
+    return html_text.extract_text(read_table(spark, root, "pages"))
