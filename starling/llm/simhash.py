@@ -126,7 +126,9 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, max_distance
     ensure_checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                           shingle=shingle).select("doc_id", "fingerprint").checkpoint()
-    values = marked.select("fingerprint").distinct().checkpoint()
+    # A fingerprint becomes 64 index rows, so few bytes here must still be many tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = marked.select("fingerprint").distinct().repartition(tasks, "fingerprint").checkpoint()
     linked = connected_components(near_links(values, max_distance))
     return (marked.join(linked, marked.fingerprint == linked.node, "left")
             .select("doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("component")))
