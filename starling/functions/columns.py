@@ -88,15 +88,15 @@ def sas_date(days: str | Column, missing=SAS_MISSING_DATE, zero_is_missing: bool
     return F.when(absent, fallback).otherwise(decoded)
 
 
-def is_digits(col: str | Column) -> Column:
+def digits_to_long(col: str | Column) -> Column:
+    """Text of ASCII digits -> bigint; anything else, or a number too long for one -> NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike("^[0-9]+$")
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("bigint"))
 
 
-def digits_to_long(col: str | Column) -> Column:
-    """Text of ASCII digits -> bigint; anything else (``""`` included) -> NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_digits(c), c.try_cast("bigint"))
+def is_digits(col: str | Column) -> Column:
+    """Whether text is a number that :func:`digits_to_long` can convert."""
+    return digits_to_long(col).isNotNull()
 
 
 def whole_number_to_int(col: str | Column) -> Column:
@@ -126,8 +126,10 @@ def _escaped(c: Column) -> Column:
 
 def _key_text(c: Column, dtype: str) -> Column:
     if dtype == "double":
-        # Micro-units: exact for the logged precision and identical on every engine.
-        return F.floor(c * 1_000_000).cast("string")
+        # Whole part and fraction in steps of 2^-60: no rounding, and identical on every engine.
+        fraction = F.floor((c - F.floor(c)) * (1 << 60))
+        return F.when(F.isnan(c), "NaN").otherwise(
+            F.concat(F.floor(c).cast("string"), F.lit("."), fraction.cast("string")))
     if dtype == "string":
         return c
     return c.cast("string")
@@ -137,7 +139,7 @@ def row_key(cols: list[tuple[str, str]]) -> Column:
     """MD5 text key over the given (column, type) pairs, NULL-aware and stable.
 
     Two rows get the same key exactly when they agree in every listed
-    column (doubles to a millionth), so a replayed or re-delivered row
+    column, so a replayed or re-delivered row
     always maps to the same key.
     """
     parts = [_escaped(_key_text(F.col(name), dtype)) for name, dtype in cols]

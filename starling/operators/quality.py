@@ -45,12 +45,15 @@ def domain_violations(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, table: str, key_text: Column, key_cols: Sequence[str]) -> DataFrame:
-    """(table_name, key_value, occurrences) for keys held by more than one row."""
+    """(table_name, key_value, occurrences) for keys held by more than one row.
+
+    Keys are compared column by column; ``key_text`` only writes the repeated ones.
+    """
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])
-    return (df.filter(present).groupBy(key_text.alias("key_value"))
+    return (df.filter(present).groupBy(*key_cols)
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .filter(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), "key_value", "occurrences"))
+            .select(F.lit(table).alias("table_name"), key_text.alias("key_value"), "occurrences"))
 
 
 def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name",

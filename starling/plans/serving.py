@@ -64,15 +64,16 @@ def listeners_by_song(log: DataFrame) -> DataFrame:
 
 def session_item(by_session: DataFrame, session_id: int | None = None,
                  item_in_session: int | None = None) -> DataFrame:
-    """The song at one session position (default: the first position of the smallest session)."""
-    if session_id is None:
-        first = by_session.select("session_id", "item_in_session") \
-            .orderBy("session_id", "item_in_session").limit(1)
-        rows = by_session.join(first, ["session_id", "item_in_session"], "left_semi")
-    else:
-        rows = by_session.filter((F.col("session_id") == session_id)
-                                 & (F.col("item_in_session") == item_in_session))
-    return rows.select("artist", "song_title", "song_length")
+    """The song at one session position.
+
+    Without a session the smallest that fits is taken, without a position the first one.
+    """
+    rows = by_session
+    if session_id is not None:
+        rows = rows.filter(F.col("session_id") == session_id)
+    if item_in_session is not None:
+        rows = rows.filter(F.col("item_in_session") == item_in_session)
+    return rows.orderBy("session_id", "item_in_session").limit(1).select("artist", "song_title", "song_length")
 
 
 def user_session_playlist(by_user_session: DataFrame, user_id: int | None = None,
@@ -156,7 +157,7 @@ def run_plays_by_user_session(spark: SparkSession, root: str, out: str | None =
 def run_listeners_by_song(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "listeners_by_song")
     return _publish_clustered(listeners_by_song(read_raw(spark, root, "activity_log")), out,
-                              ["song"], ["user_id"])
+                              ["song", "user_id"], [])
 
 
 def run_session_item(spark: SparkSession, root: str, session_id: int | None = None,

@@ -202,12 +202,13 @@ def _duck_key(fields: list[tuple[str, str]]) -> str:
     parts = []
     for name, dtype in fields:
         if dtype == "double":
-            text = f"CAST(CAST(floor({name} * 1000000) AS BIGINT) AS VARCHAR)"
+            fraction = f"floor(({name} - floor({name})) * {1 << 60})"
+            text = f"(CAST(floor({name}) AS BIGINT) || '.' || CAST({fraction} AS BIGINT))"
         elif dtype == "string":
             text = name
         else:
             text = f"CAST({name} AS VARCHAR)"
-        parts.append(f"coalesce(replace(replace({text}, '\\', '\\\\'), '|', '\\|'), '\\N')")
+        parts.append(f"coalesce(replace(replace(CAST({text} AS VARCHAR), '\\', '\\\\'), '|', '\\|'), '\\N')")
     return "md5(concat_ws('|', " + ", ".join(parts) + "))"
 
 

@@ -84,8 +84,7 @@ def landed_air_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def dim_demographics(demographics: DataFrame) -> DataFrame:
     """Typed, renamed city demographics; missing veteran and foreign-born counts -> -999."""
-    def num(c):
-        return F.col(c).try_cast("int")
+    num = whole_number_to_int
     return demographics.select(
         "city", "state",
         F.col("median_age").try_cast("double").alias("median_age"),
@@ -160,7 +159,7 @@ def state_arrivals_vs_demographics(arrivals: DataFrame, states: DataFrame,
            .agg(F.count(F.lit(1)).alias("arrivals")))
     # City-level figures repeat on every race row: reduce to one per (city, state) first.
     per_city = (demographics.groupBy("state_code", "city")
-                .agg(F.max(F.col("foreign_born").try_cast("int")).alias("fb")))
+                .agg(F.max(whole_number_to_int("foreign_born")).alias("fb")))
     dem = per_city.groupBy("state_code").agg(
         F.count(F.lit(1)).alias("cities"), F.sum("fb").alias("foreign_born_total"))
     return (st.join(arr, "state_code", "left").join(dem, "state_code", "left")

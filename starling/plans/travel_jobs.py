@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starling.plans import travel as T
 from starling.plans.published import published
@@ -152,9 +152,8 @@ TRAVEL_KEYS = {
 def build_travel_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse the code labels, clean every input, publish nine tables, report counts.
 
-    Every table is published only after its key is proven unique; the
-    arrivals fact is also reconciled with the count of air arrivals in the
-    source before it becomes visible.
+    Every table becomes visible only after its key is proven unique and its rows
+    are as many as the source rows, or codes, that belong in it.
     """
     from starling.operators import quality as Q
     from starling.session import path_join
@@ -171,10 +170,21 @@ def build_travel_warehouse(spark: SparkSession, root: str, out: str | None = Non
         "airports": T.dim_airports(read_raw(spark, root, "airport_codes")),
         "temperatures": T.dim_temperatures(read_raw(spark, root, "city_temperatures")),
     }
-    expected = {"immigrants": T.air_arrivals(arrivals).count()}
+    codes = {r["section"]: (r["texts"], r["numbers"]) for r in pairs.groupBy("section").agg(
+        F.countDistinct("code").alias("texts"), F.countDistinct(F.col("code").try_cast("int")).alias("numbers")).collect()}
+    sections = {"countries": ("I94CIT_I94RES", 1), "ports": ("I94PORT", 0), "states": ("I94ADDR", 0),
+                "modes": ("I94MODE", 1), "visas": ("I94VISA", 1)}
+    sources = {
+        "immigrants": ("arrivals", f"i94mode = {T.AIR_MODE}"),
+        "us_city_demographics": ("city_demographics", "true"), "airports": ("airport_codes", "iso_country = 'US'"),
+        "temperatures": ("city_temperatures", f"country = '{T.US_COUNTRY}' and average_temperature is not null "
+                                              "and average_temperature_uncertainty is not null"),
+    }
+    expected = {name: codes.get(section, (0, 0))[kind] for name, (section, kind) in sections.items()}
+    expected |= {name: read_raw(spark, root, table).filter(rule).count() for name, (table, rule) in sources.items()}
     for name, df in built.items():
         tbl.publish(df, path_join(out, name), checks=[Q.require_unique(TRAVEL_KEYS[name])],
-                    expected_rows=expected.get(name))
+                    expected_rows=expected[name])
     return Q.row_counts({name: tbl.read_current(spark, path_join(out, name)) for name in built})
 
 

@@ -42,10 +42,15 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
     clustered(df, cluster_by, sort_by, partitions).write.mode(mode).parquet(path)
 
 
-# NULL is written as \N so that it stays distinct from empty text.
+# NULL is written as \N so that it stays distinct from empty text. Text that reads
+# like it, with any number of backslashes, gets one more and loses it when read.
 CSV_NULL = "\\N"
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(name)).alias(name) if kind == "string" else name for name, kind in df.dtypes])
+
+
 def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """UTF-8 CSV with a header and every field quoted; quotes are doubled.
 
@@ -53,6 +58,7 @@ def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> None
     A shuffle to one partition (not ``coalesce``) keeps the upstream scan and
     filter parallel; only the byte stream of the file itself is one writer.
     """
+    df = _text_columns(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
     out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite")
      .option("header", True).option("quoteAll", True).option("escape", '"')
@@ -61,8 +67,9 @@ def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> None
 
 
 def read_quoted_csv(spark, path: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+    rows = (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("nullValue", CSV_NULL).option("multiLine", True).csv(path))
+    return _text_columns(rows, lambda c: F.when(c.rlike(r"\A\\{2,}N\z"), F.substring(c, 2, 1 << 30)).otherwise(c))
 
 
 
@@ -89,4 +96,4 @@ def append_csv(spark, csv_path: str, table: str, target_schema, source_names: di
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table)
-    return spark.read.csv(csv_path, header=True).count()
+    return raw.count()
