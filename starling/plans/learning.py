@@ -43,9 +43,8 @@ def _page_col(page: str) -> str:
 
 
 def user_events(log: DataFrame) -> DataFrame:
-    """Distinct events of identified users that carry a timestamp."""
-    return (log.filter(F.col("ts").isNotNull() & is_digits("userId"))
-            .select(*EVENT_FIELDS).distinct()
+    """Distinct events of identified users."""
+    return (log.filter(is_digits("userId")).select(*EVENT_FIELDS).distinct()
             .withColumn("user_id", digits_to_long("userId")))
 
 
@@ -60,12 +59,18 @@ def behaviour_features(events: DataFrame) -> DataFrame:
         ((F.max("ts") - F.min("ts")) / DAY_MS).alias("active_days"),
         ((F.min("ts") - F.min("registration")) / DAY_MS).alias("days_registered_before"),
         *[F.avg(is_page(p)).alias(_page_col(p)) for p in BEHAVIOUR_PAGES])
-    return (agg.withColumn("events_per_session", F.col("events") / F.col("sessions"))
+    days = F.col("active_days") + 1
+    return (agg.withColumns({"events_per_session": F.col("events") / F.col("sessions"),
+                             "events_per_day": F.col("events") / days, "sessions_per_day": F.col("sessions") / days})
             .na.fill(0.0))
 
 
 FEATURES = (["events", "sessions", "paid_share", "active_days", "days_registered_before",
              "events_per_session"] + [_page_col(p) for p in BEHAVIOUR_PAGES])
+# A cancellation ends a user's history, so totals and its length would give the
+# answer away. Rates and shares compare users however long they were seen.
+CHURN_FEATURES = ([f for f in FEATURES if f not in ("events", "sessions", "active_days")]
+                  + ["events_per_day", "sessions_per_day"])
 
 
 # --------------------------------------------------------------------------
@@ -76,21 +81,21 @@ def churn_training_set(log: DataFrame) -> DataFrame:
     """Per-user features from events before the user's first cancellation, and the label.
 
     Cancellation pages, the cancelled state and everything from the first
-    cancellation on are excluded, so the features cannot see the answer.
+    cancellation on are excluded, so the features cannot see the answer. Events
+    without a timestamp count for the label only.
     """
-    ev = user_events(log)
-    first_cancel = (ev.filter(F.col("page") == CHURN_PAGE).groupBy("user_id")
-                    .agg(F.min("ts").alias("_cancel_ts")))
-    users = ev.select("user_id").distinct()
-    labelled = users.join(first_cancel, "user_id", "left") \
-        .withColumn("churned", F.col("_cancel_ts").isNotNull())
-    usable = (ev.join(first_cancel, "user_id", "left")
+    # Written once: labels and features both read it.
+    ev = user_events(log).checkpoint()
+    cancels = F.coalesce(F.col("page") == CHURN_PAGE, F.lit(False))
+    labelled = ev.groupBy("user_id").agg(F.max(cancels).alias("churned"),
+                                         F.min(F.when(cancels, F.col("ts"))).alias("_cancel_ts"))
+    usable = (ev.filter(F.col("ts").isNotNull()).join(labelled, "user_id")
               .filter(F.col("_cancel_ts").isNull() | (F.col("ts") < F.col("_cancel_ts")))
               .filter(~F.col("page").isin(*CANCEL_PAGES))
               .filter(F.coalesce(F.col("auth") != CANCELLED_AUTH, F.lit(True))))
     feats = behaviour_features(usable)
-    return (labelled.join(feats, "user_id", "left").na.fill(0.0, FEATURES)
-            .drop("_cancel_ts"))
+    return (labelled.drop("_cancel_ts").join(feats, "user_id", "left")
+            .na.fill(0.0, list(dict.fromkeys(FEATURES + CHURN_FEATURES))))
 
 
 def stratified_holdout(df: DataFrame, label: str, fraction: float = 0.3, seed: int = 42) -> DataFrame:
@@ -99,14 +104,16 @@ def stratified_holdout(df: DataFrame, label: str, fraction: float = 0.3, seed: i
     Each row gets a seeded hash in [0, 1); the per-label threshold is the
     hash's ``fraction`` quantile, computed by a distributed aggregate, so the
     share is met within each label without ordering a whole label group.
+    A label with a single row cannot be split and is refused.
     """
     u = (F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(1_000_003)) / 1_000_003.0)
     scored = df.withColumn("_u", u)
     cut = scored.groupBy(label).agg(F.percentile_approx("_u", fraction, 100_000).alias("_cut"),
                                     F.count(F.lit(1)).alias("_n"))
-    marked = scored.join(cut, label).withColumn(
-        "holdout", (F.col("_u") <= F.col("_cut")) & (F.col("_n") > 1))
-    return marked.drop("_u", "_cut", "_n")
+    alone = cut.filter("_n = 1").first()
+    if alone:
+        raise ValueError(f"only one row has {label} = {alone[label]}: nothing can be held out")
+    return scored.join(cut, label).withColumn("holdout", F.col("_u") <= F.col("_cut")).drop("_u", "_cut", "_n")
 
 
 def fit_churn_model(train: DataFrame) -> PipelineModel:
@@ -117,7 +124,7 @@ def fit_churn_model(train: DataFrame) -> PipelineModel:
         "weight", F.when(F.col("churned"), 0.5 / max(share, 1e-6))
         .otherwise(0.5 / max(1 - share, 1e-6)))
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+        VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                            regParam=0.1, elasticNetParam=0.0, maxIter=100),
@@ -143,7 +150,7 @@ def predict_churn(spark: SparkSession, root: str, model_dir: str | None = None,
                                         metricName="areaUnderROC").evaluate(holdout)
     model.write().overwrite().save(path_join(model_dir, "pipeline"))
     fs.write_text(spark, path_join(model_dir, "model.json"),
-                  json.dumps({"features": FEATURES, "holdout_auc": auc, "seed": seed}))
+                  json.dumps({"features": CHURN_FEATURES, "holdout_auc": auc, "seed": seed}))
     return scored.select("user_id", "churned", "churn_probability", "holdout")
 
 
@@ -222,7 +229,7 @@ def segment_users(features: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
 
 
 def cluster_listeners(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    feats = behaviour_features(user_events(read_raw(spark, root, "activity_log")))
+    feats = behaviour_features(user_events(read_raw(spark, root, "activity_log")).filter("ts is not null")).checkpoint()
     seg = segment_users(feats, k)
     return seg.select("user_id", "segment", "events", "sessions", "paid_share",
                       "share_nextsong", "share_thumbs_up", "share_thumbs_down", "share_roll_advert")
