@@ -14,7 +14,8 @@ import sys
 
 from starling.plans import (checks, export, learning, music_jobs, serving, star_jobs,
                             travel_jobs, user_loads)
-from starling.session import build_session
+from starling.session import build_session, size_shuffles
+from starling.sinks import fs
 
 JOBS = {
     "build_star_schema": star_jobs.build_star_schema,
@@ -73,9 +74,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--param", action="append", default=[], help="name=value job parameter")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--shuffle-partitions", type=int, help="default: by the size of ROOT")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(args.master)
+    spark = build_session(args.master, args.shuffle_partitions or 8)
+    if not args.shuffle_partitions:
+        size_shuffles(spark, fs.content_bytes(spark, args.root))
     result = JOBS[args.job](spark, args.root, **{k: _value(v) for k, v in params.items()})
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -85,6 +85,14 @@ def star_tables_from_plays(play_rows: DataFrame, catalog: DataFrame) -> dict[str
     }
 
 
+def publish_star_table(df: DataFrame, name: str, warehouse: str) -> None:
+    """Publish one star table in its layout, once its key is proven unique and complete."""
+    key, parts, order = STAR_LAYOUT[name]
+    body = (df.repartitionByRange(*parts, *order) if parts else df.hint("rebalance")) \
+        .sortWithinPartitions(*parts, *order)
+    tables.publish(body, path_join(warehouse, name), partition_by=parts, checks=[Q.require_key(key)])
+
+
 def build_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage both inputs, build the five tables, check and publish each, report counts.
 
@@ -107,11 +115,7 @@ def build_star_schema(spark: SparkSession, root: str, out: str | None = None) ->
         .select(*EVENT_FIELDS)
     catalog = read_raw(spark, root, "song_catalog")
     for name, df in star_tables_from_plays(play_rows, catalog).items():
-        key, parts, order = STAR_LAYOUT[name]
-        body = (df.repartitionByRange(*parts, *order) if parts else df.hint("rebalance")) \
-            .sortWithinPartitions(*parts, *order)
-        tables.publish(body, path_join(out, name), partition_by=parts,
-                       checks=[Q.require_key(key)])
+        publish_star_table(df, name, out)
     counts = {name: tables.read_current(spark, path_join(out, name)) for name in STAR_LAYOUT}
     match = counts["songplays"].agg(
         F.count_if(F.col("song_id").isNotNull()).alias("matched"),
@@ -175,17 +179,20 @@ def reload_month_partition(spark: SparkSession, root: str, year: int = 2022, mon
                            fact_table: str | None = None) -> DataFrame:
     """Restage one month's log files and overwrite only that month's fact partition.
 
-    The input is narrowed to the run month's folder (``log_data/yyyy/mm/``),
-    a string predicate Parquet evaluates in the scan; dynamic partition
-    overwrite then replaces the ``year=yyyy/month=m`` folder and nothing else.
+    The input is narrowed to the run month's folder (``log_data/yyyy/mm/``), a
+    prefix that lets the Parquet scan skip other months' row groups. Only the
+    ``year=yyyy/month=m`` folder is replaced, with no rows if the month has none
+    left. ``fact_table`` may be the ``songplays`` table of a built warehouse,
+    whose current version is then changed.
     """
     fact_table = fact_table or scratch_path(spark, "songplays")
+    fact_table = tables.current_path(spark, fact_table) or fact_table
     folder = f"log_data/{year:04d}/{month:02d}/"
-    log = read_raw(spark, root, "activity_log").filter(F.col("log_file").contains(folder))
+    log = read_raw(spark, root, "activity_log").filter(F.col("log_file").startswith(folder))
     rows = star.fact_songplays(log, read_raw(spark, root, "song_catalog"))
     rows = rows.filter((F.col("year") == year) & (F.col("month") == month))
-    (rows.hint("rebalance", "year", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(fact_table))
+    (rows.drop("year", "month").hint("rebalance").write.mode("overwrite")
+     .parquet(path_join(fact_table, f"year={year}", f"month={month}")))
     return (spark.read.schema(SONGPLAYS).parquet(fact_table)
             .filter((F.col("year") == year) & (F.col("month") == month)).select(*SONGPLAY_COLUMNS))
 

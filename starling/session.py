@@ -41,6 +41,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int, partition_bytes: int = 128 << 20) -> int:
+    """Give shuffles one partition for each ``partition_bytes`` of input, and never fewer than now.
+
+    Compressed columns grow about fourfold when they are shuffled.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-4 * input_bytes // partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -13,7 +13,9 @@ A file stream feeds ``foreachBatch``; each micro-batch
 * appends calendar rows for start times not seen before.
 
 Progress lives in the stream checkpoint, and the tables themselves are the
-state, so a stop, restart or replay converges to the batch build.
+state, so a stop, restart or replay converges to the batch build. A warehouse
+that :func:`starling.plans.star_jobs.build_star_schema` has built is continued
+in its current versions.
 """
 
 from __future__ import annotations
@@ -25,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starling.functions.columns import calendar_parts, digits_to_long, epoch_millis_ntz, is_digits
 from starling.operators.keyed import last_per_key
 from starling.plans import star
-from starling.schemas import SONGPLAY_COLUMNS, SONGPLAYS, TIME
+from starling.plans.star_jobs import publish_star_table
+from starling.schemas import ACTIVITY_LOG, SONGPLAY_COLUMNS, SONGPLAYS, TIME
 from starling.session import path_join
 from starling.sinks import fs, tables
+from starling.sources.files import CORRUPT
 from starling.streaming.log_stream import read_log_stream, run_available
 
 USER_STATE = ["user_id", "first_name", "last_name", "gender", "level", "_ts", "_session", "_item"]
@@ -36,11 +40,16 @@ USER_UPDATES = ("user_id bigint, first_name string, last_name string, gender str
 
 
 class StarPaths:
-    def __init__(self, warehouse: str):
-        self.facts = path_join(warehouse, "songplays")
+    def __init__(self, spark: SparkSession, warehouse: str):
+        def current(name: str) -> str:
+            table = path_join(warehouse, name)
+            return tables.current_path(spark, table) or table
+        self.facts = current("songplays")
+        self.time = current("time")
         self.users = path_join(warehouse, "user_updates")
-        self.time = path_join(warehouse, "time")
         self.lookup = path_join(warehouse, "song_lookup")
+        self.malformed = path_join(warehouse, "malformed_lines")
+        self.built_from = path_join(warehouse, "staging", "raw_events")
 
 
 def _extent(df: DataFrame):
@@ -97,6 +106,9 @@ def merged_users(updates: DataFrame) -> DataFrame:
 def process_batch(spark: SparkSession, batch: DataFrame, paths: StarPaths) -> None:
     batch = batch.persist()
     try:
+        malformed = batch.filter(F.col(CORRUPT).isNotNull()).select("log_file", F.col(CORRUPT).alias("line"))
+        if not malformed.isEmpty():
+            malformed.write.mode("append").parquet(paths.malformed)
         plays = star.plays(batch).persist()
         facts = star.fact_from_plays(plays, lookup=tables.read_current(spark, paths.lookup)) \
             .select(*SONGPLAY_COLUMNS)
@@ -113,26 +125,34 @@ def process_batch(spark: SparkSession, batch: DataFrame, paths: StarPaths) -> No
 
 def incremental_star_load(spark: SparkSession, landing: str, catalog: DataFrame, warehouse: str,
                           checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load every log file available now into the warehouse; return the fact table."""
-    paths = StarPaths(warehouse)
+    """Load every log file available now, and the catalog, into the warehouse; return the fact table.
+
+    Lines that do not parse are kept in ``malformed_lines``; a replayed batch can repeat them there.
+    """
+    paths = StarPaths(spark, warehouse)
     # The catalog is resolved once per run, not once per micro-batch.
     tables.publish(star.song_lookup(catalog), paths.lookup)
+    publish_star_table(star.dim_songs(catalog), "songs", warehouse)
+    publish_star_table(star.dim_artists(catalog), "artists", warehouse)
+    if not fs.exists(spark, paths.users) and tables.current_path(spark, paths.built_from):
+        built = tables.read_current(spark, paths.built_from, ACTIVITY_LOG)
+        _append_user_updates(star.plays(built), paths.users)
     stream = read_log_stream(spark, landing, max_files_per_trigger)
     run_available(stream, checkpoint, sink=lambda df, _id: process_batch(spark, df, paths))
     return read_facts(spark, warehouse)
 
 
 def read_facts(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.schema(SONGPLAYS).parquet(StarPaths(warehouse).facts).select(*SONGPLAY_COLUMNS)
+    return spark.read.schema(SONGPLAYS).parquet(StarPaths(spark, warehouse).facts).select(*SONGPLAY_COLUMNS)
 
 
 def read_users(spark: SparkSession, warehouse: str) -> DataFrame:
-    updates = spark.read.schema(USER_UPDATES).parquet(StarPaths(warehouse).users)
+    updates = spark.read.schema(USER_UPDATES).parquet(StarPaths(spark, warehouse).users)
     return merged_users(updates).select("user_id", "first_name", "last_name", "gender", "level")
 
 
 def read_time(spark: SparkSession, warehouse: str) -> DataFrame:
-    t = spark.read.schema(TIME).parquet(StarPaths(warehouse).time)
+    t = spark.read.schema(TIME).parquet(StarPaths(spark, warehouse).time)
     return t.select("start_time", "hour", "day", "week", "month", "year", "weekday")
 
 

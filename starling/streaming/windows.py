@@ -22,15 +22,18 @@ def _distinct_events(stream: DataFrame) -> DataFrame:
     """Drop repeats of an event across batches, keeping 16-byte keys in state.
 
     The state holds the MD5 of the event's fields (not the fields), and
-    event_time is part of the key so the watermark can expire old keys.
+    event_time is part of the key so the watermark can expire old keys; rows
+    without one would never expire and are passed over. Other filters come
+    after this step: Spark moves an earlier one in front of the watermark, which
+    would then not see the rows that drive it.
     """
-    keyed = stream.withColumn("_event_key", F.unhex(row_key(EVENT_KEY_FIELDS)))
+    keyed = stream.filter(F.col("event_time").isNotNull()).withColumn("_event_key", F.unhex(row_key(EVENT_KEY_FIELDS)))
     return keyed.dropDuplicates(["_event_key", "event_time"]).drop("_event_key")
 
 
 def plays_per_hour(stream: DataFrame) -> DataFrame:
     """(window_start, plays, users) per UTC hour holding plays."""
-    plays = _distinct_events(stream).filter((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull())
+    plays = _distinct_events(stream).filter(F.col("page") == PLAY_PAGE)
     per_user = plays.groupBy(F.window("event_time", "1 hour").alias("w"), "userId") \
         .agg(F.count(F.lit(1)).alias("n"))
     hourly = per_user.groupBy(F.window(F.window_time("w"), "1 hour").alias("h")) \
@@ -40,7 +43,7 @@ def plays_per_hour(stream: DataFrame) -> DataFrame:
 
 def daily_active_users(stream: DataFrame) -> DataFrame:
     """(day, level, active_users, plays) per UTC day and level."""
-    ev = _distinct_events(stream).filter(F.col("ts").isNotNull() & is_digits("userId"))
+    ev = _distinct_events(stream).filter(is_digits("userId"))
     per_user = ev.groupBy(F.window("event_time", "1 day").alias("w"), "level", "userId").agg(
         F.sum((F.col("page") == PLAY_PAGE).cast("long")).alias("n"))
     daily = per_user.groupBy(F.window(F.window_time("w"), "1 day").alias("d"), "level").agg(
@@ -51,7 +54,7 @@ def daily_active_users(stream: DataFrame) -> DataFrame:
 
 def gap_sessions(stream: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Sessions per user, split where consecutive events are more than ``gap`` apart."""
-    ev = (_distinct_events(stream).filter(F.col("ts").isNotNull() & is_digits("userId"))
+    ev = (_distinct_events(stream).filter(is_digits("userId"))
           .withColumn("user_id", digits_to_long("userId")))
     sessions = ev.groupBy("user_id", F.session_window("event_time", gap)).agg(
         F.min("event_time").alias("_start"), F.max("event_time").alias("_end"),
