@@ -160,9 +160,10 @@ def _pair_counts(docs: DataFrame, model: LanguageModel, text: str) -> np.ndarray
 def learn_language(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame]:
     """Train on all of ``docs``; returns the model and the counts of all words (``word``, ``n``)."""
     ensure_checkpoint_dir(docs.sparkSession)
-    counts = count_tokens(docs, text).checkpoint()
+    # Kept in order, so the driver is sent the first rows only and not the commonest of every partition.
+    counts = count_tokens(docs, text).orderBy(F.desc("n"), "word").checkpoint()
     totals = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    sent = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
+    sent = pd.DataFrame(counts.take(SENT_WORDS), columns=["word", "n"])
     # The end of a text is always predicted itself.
     sent = pd.concat([sent[sent["word"] == ""], sent[sent["word"] != ""]])
     words = sent["word"].tolist()
