@@ -22,8 +22,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, bounds: dict[
     known = (labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
              .filter((F.lit(True) if may_learn is None else may_learn) & F.col("doc_id").isNotNull() & F.col("label").isNotNull())
              .groupBy("doc_id").agg(F.max("label").alias("label")))
-    parts = [known.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-             for value, most in bounds.items()]
+    sizes = dict(known.groupBy("label").count().collect())
+    parts = []
+    for value, most in bounds.items():
+        one, hashed = known.filter(F.col("label") == value), F.xxhash64("doc_id")
+        if sizes.get(value, 0) > 2 * most:
+            # Hashes are even, so this leaves about twice the bound: each task then sorts and sends few rows.
+            one = one.filter(hashed < 2 * most * (1 << 64) // sizes[value] - (1 << 63))
+        parts.append(one.orderBy(hashed, "doc_id").limit(most))
     chosen = parts[0]
     for part in parts[1:]:
         chosen = chosen.union(part)

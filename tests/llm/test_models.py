@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starling.llm import html_text, language_model, quality_model, quality_rules, toxicity
 from starling.llm.html_blocks import read_blocks
-from starling.llm.labelled import hash_fold
+from starling.llm.labelled import hash_fold, labelled_texts
 
 DOCS = "doc_id long, text string, lang string, source string, score string, label string, features string"
 LONG = "many words of one long text " * 20_000
@@ -69,6 +69,14 @@ def test_toxic_documents_go_and_others_stay_as_they_are(labelled):
     assert toxicity.drop_toxic(docs.limit(0), model).count() == 0
 
 
+def test_sample_of_labels_takes_the_smallest_hashes(spark):
+    ids = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), (F.col("id") % 2).alias("toxic"))
+    found = labelled_texts(ids, ids, "toxic", {0: 500, 1: 20_000}).toPandas()
+    assert (found["label"] == 1).sum() == 10_000
+    first = ids.filter("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(500).toPandas()
+    assert set(found.loc[found["label"] == 0, "doc_id"]) == set(first["doc_id"])
+
+
 def test_classifiers_without_labels(spark, labelled):
     docs, labels = labelled
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels.limit(0))).filter("score > 0.5").count() == 0
