@@ -8,12 +8,15 @@ ends there.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
+from starling.session import ensure_checkpoint_dir
+
 # Words are runs of digits, letters a-z and non-ASCII characters, after A-Z is
 # lower-cased. Every byte of a non-ASCII character is above 0x7F, so the rule
 # can be applied to the bytes of UTF-8 texts.
@@ -174,8 +177,7 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
                 for words, old, names in zip(map(normal_words, batch["text"]), batch["spans"], batch["items"]):
                     new, more = automaton.value.find(words)
                     counts.append(len(words))
-                    spans.append([{"start": a, "end": b} for a, b in
-                                  _merge(new + [(s["start"], s["end"]) for s in old])])
+                    spans.append([{"start": a, "end": b} for a, b in _merge(new + _pairs(old))])
                     items.append(sorted(more | set(names)))
                 yield batch.assign(n_words=counts, spans=spans, items=items)
         return add
@@ -185,6 +187,10 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     return found.drop("text")
 
 
+def _pairs(spans: Iterable[dict[str, int]]) -> list[Span]:
+    return [(s["start"], s["end"]) for s in spans]
+
+
 def _merge(spans: list[Span]) -> list[Span]:
     merged: list[Span] = []
     for start, end in sorted(spans):
@@ -195,24 +201,31 @@ def _merge(spans: list[Span]) -> list[Span]:
     return merged
 
 
-def without_passages(text: str | None, automaton: PassageAutomaton, max_coverage: float) -> tuple[bool, str | None]:
-    """Whether to keep a text, and the text without passages of the automaton's items.
+def cut_spans(text: str | None, spans: list[Span], max_coverage: float) -> tuple[bool, str | None]:
+    """Whether to keep a text, and the text without the words in ``spans`` and what stands between them.
 
-    A text is not kept if passages hold more than ``max_coverage`` of its words.
+    A text is not kept if the spans hold more than ``max_coverage`` of its words.
     """
-    raw = text.encode() if text else b""
-    first = True
-    while spans := automaton.find(words := normal_words(raw))[0]:
-        if first and sum(b - a for a, b in spans) > max_coverage * len(words):
-            return False, None
-        first = False
-        places = [m.span() for m in _WORD.finditer(raw)]
-        parts, at = [], 0
-        for start, end in spans:
-            parts.append(raw[at:places[start][0]])
-            at = places[end - 1][1]
-        raw = b"".join(parts) + raw[at:]
-    return True, text if first else raw.decode()
+    if not spans:
+        return True, text
+    raw = text.encode()
+    places = [m.span() for m in _WORD.finditer(raw)]
+    if sum(b - a for a, b in spans) > max_coverage * len(places):
+        return False, None
+    parts, at = [], 0
+    for start, end in spans:
+        parts.append(raw[at:places[start][0]])
+        at = places[end - 1][1]
+    return True, (b"".join(parts) + raw[at:]).decode()
+
+
+def without_passages(text: str | None, automaton: PassageAutomaton, max_coverage: float) -> tuple[bool, str | None]:
+    """Whether to keep a text, and the text without passages of the automaton's items."""
+    kept = True
+    while kept and (spans := automaton.find(normal_words(text and text.encode()))[0]):
+        kept, text = cut_spans(text, spans, max_coverage)
+        max_coverage = 1
+    return kept, text
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", length: str | None = "n_chars",
@@ -224,11 +237,14 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", lengt
     cut is repeated until no passage is left, so joined ends cannot form one.
     Other documents and columns stay as they are; column ``length``, if there,
     becomes the cut text's number of characters.
+
+    Items of more than ``block_words`` words in all are searched block by block. A
+    text is judged and cut by what all blocks found in it, and then searched again.
     """
-    def cut(automaton: Broadcast):
+    def rewrite(judge: Callable[[pd.DataFrame], list[tuple[bool, str | None]]]):
         def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                results = [without_passages(t, automaton.value, max_coverage) for t in batch[text]]
+                results = judge(batch)
                 keep = [kept for kept, _ in results]
                 new = pd.Series([t for _, t in results], index=batch.index, dtype=object)
                 if length in batch.columns:
@@ -237,6 +253,29 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", lengt
                 yield batch.assign(**{text: new})[keep]
         return apply
 
-    for automaton in _automata(items, item_id, item_text, window, block_words):
-        docs = docs.mapInPandas(cut(automaton), docs.schema)
-    return docs
+    def search(automaton: Broadcast):
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = [_merge(automaton.value.find(normal_words(t and t.encode()))[0] + _pairs(old))
+                         for t, old in zip(batch[text], batch["_passages"])]
+                yield batch.assign(_passages=[[{"start": a, "end": b} for a, b in spans] for spans in found])
+        return add
+
+    def cut(most: float):
+        return rewrite(lambda batch: [cut_spans(t, _pairs(found), most) for t, found in zip(batch[text], batch["_passages"])])
+
+    automata = list(_automata(items, item_id, item_text, window, block_words))
+    if len(automata) == 1:
+        only = automata[0]
+        return docs.mapInPandas(rewrite(lambda batch: [without_passages(t, only.value, max_coverage) for t in batch[text]]),
+                                docs.schema)
+    ensure_checkpoint_dir(docs.sparkSession)
+    done, left, most = [], docs, max_coverage
+    while not done or not left.isEmpty():
+        left = left.withColumn("_passages", F.array().cast("array<struct<start:int,end:int>>"))
+        for automaton in automata:
+            left = left.mapInPandas(search(automaton), left.schema)
+        left = left.mapInPandas(cut(most), left.schema).checkpoint()
+        done.append(left.filter("size(_passages) = 0").drop("_passages"))
+        left, most = left.filter("size(_passages) > 0").drop("_passages"), 1
+    return reduce(DataFrame.union, done)

@@ -81,6 +81,20 @@ def test_passages_are_cut_out_and_the_rest_stays(spark):
     assert kept[5].text.split() == around.split()
 
 
+def test_items_in_many_blocks_cut_as_items_in_one(spark):
+    a, b, c, x = (" ".join(f"{name}{k}" for k in range(n)) for name, n in (("a", 12), ("b", 12), ("c", 20), ("x", 16)))
+    first, last = c[:c.index(" c6")], c[c.index("c6"):c.index(" c12")]
+    docs = documents(spark, [(1, f"{a} {x} {b}", "a"), (2, f"{x} {x} {a}", "a"), (3, None, "a"), (4, x, "a"),
+                             (5, f"{x} {x} {first} {a} {last}", "a"), (6, f"{x} {x} {first} {b} {last}", "a")])
+    items = spark.createDataFrame(list(enumerate([a, b, c])), "item_id long, text string")
+    for block_words in (200_000, 1):
+        kept = decontaminate.remove_passages(docs, items, block_words=block_words)
+        assert kept.schema == docs.schema
+        assert {r.doc_id: r.text and r.text.split() for r in kept.collect()} == {
+            2: f"{x} {x}".split(), 3: None, 4: x.split(), 5: f"{x} {x}".split(), 6: f"{x} {x}".split()}
+        assert kept.filter("text is not null and n_chars <> length(text)").isEmpty()
+
+
 # --- near duplicates --------------------------------------------------------
 
 def plain_fingerprint(text):
