@@ -98,18 +98,23 @@ class AdditiveModel:
         return sigmoid(total)
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, rounds: int = 150, pairs: int = 8, rate: float = 0.15) -> AdditiveModel:
-        """Boost single features in turn, then the ``pairs`` that explain most of what is left."""
+    def fit(cls, x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, rounds: int = 150, pairs: int = 8,
+            rate: float = 0.15) -> AdditiveModel:
+        """Boost single features in turn, then the ``pairs`` that explain most of what is left.
+
+        Rows count by their ``weight``, or alike if it is not given.
+        """
+        weight = np.ones(len(y)) if weight is None else weight
         quantiles = np.linspace(0, 1, BINS + 1)[1:-1]
         model = cls([np.unique(np.quantile(column, quantiles)) for column in x.T])
-        share = (y.sum() + 1) / (len(y) + 2)
+        share = ((weight * y).sum() + 1) / (weight.sum() + 2)
         model.base = float(np.log(share / (1 - share)))
         model.single = np.zeros((x.shape[1], BINS))
         at, total = model.bins(x), np.full(len(y), model.base)
 
         def residual(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
             p = sigmoid(total)
-            return np.bincount(cells, y - p, size), np.bincount(cells, p * (1 - p), size)
+            return np.bincount(cells, weight * (y - p), size), np.bincount(cells, weight * p * (1 - p), size)
 
         for _ in range(rounds):
             for k in range(x.shape[1]):
@@ -145,11 +150,13 @@ def measure_texts(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
 def learn_quality(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None, label: str = "quality",
                   sample: dict[int, int] = SAMPLE, doc_id: str = "doc_id", text: str = "text") -> AdditiveModel:
     """Fit the model on a bounded sample of labelled documents; without any, every score is 0.5."""
-    known = measure_texts(labelled_texts(docs, labels, label, sample, may_learn, doc_id, text), ["doc_id", "label"], "text")
+    known = measure_texts(labelled_texts(docs, labels, label, sample, may_learn, doc_id, text), ["doc_id", "label", "weight"],
+                          "text")
     known = known.toPandas().sort_values("doc_id", kind="stable")
     if known.empty:
         return AdditiveModel()
-    return AdditiveModel.fit(np.array(known["features"].tolist()), known["label"].to_numpy(float))
+    return AdditiveModel.fit(np.array(known["features"].tolist()), known["label"].to_numpy(float),
+                             known["weight"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

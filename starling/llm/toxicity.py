@@ -120,15 +120,15 @@ class ToxicityModel:
     def score(self, compared: np.ndarray) -> np.ndarray:
         return sigmoid(compared @ self.weights[:-1] + self.weights[-1])
 
-    def calibrate(self, compared: np.ndarray, toxic: np.ndarray) -> None:
-        """Logistic regression from the compared likelihoods to the label, by Newton steps."""
+    def calibrate(self, compared: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> None:
+        """Weighted logistic regression from the compared likelihoods to the label, by Newton steps."""
         x = np.column_stack([compared, np.ones(len(compared))])
         ridge = np.diag([0.01] * (x.shape[1] - 1) + [1e-6])
         self.weights = np.zeros(x.shape[1])
         for _ in range(30):
             p = sigmoid(x @ self.weights)
-            slope = x.T @ (toxic - p) - ridge @ self.weights
-            curve = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge
+            slope = x.T @ (weight * (toxic - p)) - ridge @ self.weights
+            curve = (x * (weight * p * (1 - p) + 1e-9)[:, None]).T @ x + ridge
             step = np.linalg.solve(curve, slope)
             self.weights += step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
 
@@ -159,9 +159,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column | None
     known = labelled_texts(docs, labels, label, sample, may_learn, doc_id, text)
     known = known.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(3))).checkpoint()
     model = _fit_classes(known.filter("part > 0"))
-    rest = compare_texts(known.filter("part = 0"), model, ["label"], "text").toPandas()
+    rest = compare_texts(known.filter("part = 0"), model, ["label", "weight"], "text").toPandas()
     if len(rest):
-        model.calibrate(np.array(rest["compared"].tolist()), rest["label"].to_numpy(float))
+        model.calibrate(np.array(rest["compared"].tolist()), rest["label"].to_numpy(float), rest["weight"].to_numpy())
     whole = _fit_classes(known)
     whole.weights = model.weights
     return whole

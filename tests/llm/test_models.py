@@ -77,6 +77,33 @@ def test_sample_of_labels_takes_the_smallest_hashes(spark):
     assert set(found.loc[found["label"] == 0, "doc_id"]) == set(first["doc_id"])
 
 
+@pytest.mark.parametrize("label", ["toxic", "quality"])
+def test_bounds_of_the_sample_do_not_move_the_scores(spark, label):
+    """Invented texts that differ in one telling trait, which leaves the label open."""
+    draw = random.Random(3)
+    rows, labels = [], []
+    for k in range(3000):
+        rare = k % 10 == 0
+        telling = draw.random() < (0.8 if rare else 0.2)
+        if label == "toxic":
+            rows.append((k, "kalo miter anst" + " grubogrubo" * telling))
+        else:
+            rows.append((k, "KALO MITER ANST" if telling else "kalo miter anst"))
+        labels.append((k, int(rare) if label == "toxic" else int(not rare)))
+    docs, known = documents(spark, rows), spark.createDataFrame(labels, f"doc_id long, {label} int")
+    rare = int(label == "toxic")
+    means = []
+    for most in (3000, 300):
+        sample = {rare: 3000, 1 - rare: most}
+        if label == "toxic":
+            scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, known, sample=sample))
+        else:
+            scores = quality_model.score_quality(docs, quality_model.learn_quality(docs, known, sample=sample))
+        means.append(scores.agg(F.avg("score")).first()[0])
+    share = 0.1 if label == "toxic" else 0.9
+    assert means == pytest.approx([share, share], abs=0.04)
+
+
 def test_classifiers_without_labels(spark, labelled):
     docs, labels = labelled
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels.limit(0))).filter("score > 0.5").count() == 0
