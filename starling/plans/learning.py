@@ -8,7 +8,10 @@ fitted model coefficients (and small evaluation numbers) reach the driver.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -37,6 +40,10 @@ BEHAVIOUR_PAGES = ("NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "A
 
 DAY_MS = 86_400_000
 
+# Users and songs that are compared with each other at once.
+USER_BLOCK = 1024
+SONG_BLOCK = 4096
+
 
 def _page_col(page: str) -> str:
     return "share_" + page.lower().replace(" ", "_")
@@ -169,16 +176,36 @@ def _indexed(df: DataFrame, key: str, out: str) -> DataFrame:
     return dense_sequence(keys, [F.col(key).asc()], out, offset=-1).withColumn(out, F.col(out).cast("int"))
 
 
-def recommend(counts: DataFrame, k: int = 10, candidates: int = 100, rank: int = 8,
+def _blocks(vectors: DataFrame, key: str, size: int) -> DataFrame:
+    """``<key>_ids`` and ``<key>_vectors`` of up to ``size`` consecutive keys in each row, in key order."""
+    rows = F.sort_array(F.collect_list(F.struct(key, "vector")))
+    return (vectors.groupBy(F.floor(F.col(key) / size).alias("_block")).agg(rows.alias("rows"))
+            .select(F.col(f"rows.{key}").alias(f"{key}_ids"), F.col("rows.vector").alias(f"{key}_vectors")))
+
+
+def _best_of_blocks(k: int):
+    """For rows of a user block and a song block: each user's ``k`` best songs of the block."""
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for users, mine, songs, theirs in zip(batch["u_ids"], batch["u_vectors"], batch["s_ids"], batch["s_vectors"]):
+                scores = np.stack(mine) @ np.stack(theirs).T
+                # Stable, so the smaller song index wins among equal scores.
+                order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                yield pd.DataFrame({"u": np.repeat(users, order.shape[1]), "s": songs[order].ravel(),
+                                    "score": np.take_along_axis(scores, order, axis=1).ravel()})
+    return best
+
+
+def recommend(counts: DataFrame, k: int = 10, rank: int = 8,
               max_iter: int = 15, reg: float = 0.1, alpha: float = 5.0,
               popularity_weight: float = 1.0, seed: int = 42) -> DataFrame:
-    """Top-k songs per user: implicit-feedback ALS candidates re-ranked with popularity.
+    """Top-k songs per user by implicit-feedback ALS and popularity, out of all songs.
 
-    ALS proposes ``candidates`` songs per user from play counts; each score
-    adds ``popularity_weight`` times the song's log play count scaled to
-    [0, 1], so personal taste reorders the songs many people play rather
-    than surfacing rarely played ones.  Re-ranking works on at most
-    ``candidates`` rows per user.
+    A score is the ALS rating plus ``popularity_weight`` times the song's log
+    play count scaled to [0, 1], so personal taste reorders the songs many
+    people play rather than surfacing rarely played ones.  The popularity term
+    is one more element of each song's factor vector, and a 1 of each user's,
+    so every song is compared by its final score.
     """
     users = _indexed(counts, "user_id", "u")
     songs = _indexed(counts, "song_id", "s")
@@ -187,18 +214,20 @@ def recommend(counts: DataFrame, k: int = 10, candidates: int = 100, rank: int =
               maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
               nonnegative=True)
     model = als.fit(ratings)
-    proposed = model.recommendForAllUsers(candidates).select(
-        "u", F.explode("recommendations").alias("r"))
-    popularity = counts.groupBy("song_id").agg(F.sum("plays").alias("_n"))
+    popularity = ratings.groupBy("s").agg(F.sum("plays").alias("_n"))
     largest = popularity.agg(F.max("_n")).first()[0] or 1  # one number
-    scored = (proposed.select("u", F.col("r.s").alias("s"), F.col("r.rating").alias("_als"))
-              .join(users, "u").join(songs, "s").join(popularity, "song_id")
-              .withColumn("score", F.col("_als") + popularity_weight
-                          * F.log1p("_n") / F.log1p(F.lit(largest))))
+    liked = popularity_weight * F.log1p("_n") / F.log1p(F.lit(largest))
+    factors = F.col("features").cast("array<double>")
+    user_vectors = model.userFactors.select(F.col("id").alias("u"), F.array_append(factors, F.lit(1.0)).alias("vector"))
+    song_vectors = (model.itemFactors.withColumnRenamed("id", "s").join(popularity, "s")
+                    .select("s", F.array_append(factors, liked).alias("vector")))
+    scored = (_blocks(user_vectors, "u", USER_BLOCK).crossJoin(_blocks(song_vectors, "s", SONG_BLOCK))
+              .mapInPandas(_best_of_blocks(k), "u int, s int, score double"))
     ranked = scored.withColumn("rank", F.row_number().over(
-        Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("song_id"))))
+        Window.partitionBy("u").orderBy(F.desc("score"), F.asc("s"))))
     played = counts.select("user_id", "song_id", F.lit(True).alias("already_played"))
-    return (ranked.filter(F.col("rank") <= k).join(played, ["user_id", "song_id"], "left")
+    return (ranked.filter(F.col("rank") <= k).join(users, "u").join(songs, "s")
+            .join(played, ["user_id", "song_id"], "left")
             .select("user_id", "rank", "song_id", "score",
                     F.coalesce("already_played", F.lit(False)).alias("already_played")))
 

@@ -113,6 +113,19 @@ def test_recommendations_match_popularity_on_held_out_last_plays(spark, mid_root
     assert hits / users > 3 * 10 / n_songs  # far better than random picks
 
 
+def test_any_song_can_be_recommended_by_its_final_score(spark, monkeypatch):
+    """Each user plays songs of their own; one song is popular, but with others only."""
+    monkeypatch.setattr(learning, "USER_BLOCK", 7)
+    monkeypatch.setattr(learning, "SONG_BLOCK", 50)
+    own = [(u, f"S{u:02}{k:03}", 3) for u in range(3) for k in range(150)]
+    hit = [(u, "HIT", 50) for u in range(3, 20)]
+    counts = spark.createDataFrame(own + hit, "user_id long, song_id string, plays long")
+    recs = learning.recommend(counts, k=5, popularity_weight=10.0).collect()
+    assert sorted((r.user_id, r["rank"]) for r in recs) == [(u, n) for u in range(20) for n in range(1, 6)]
+    assert {r.user_id for r in recs if r.song_id == "HIT" and r["rank"] == 1} == set(range(20))
+    assert {r.user_id for r in recs if r.song_id == "HIT" and r.already_played} == set(range(3, 20))
+
+
 def test_segments_are_nearest_centres(spark, mid_root):
     feats = learning.behaviour_features(learning.user_events(_log(spark, mid_root)))
     model = learning.fit_segments(feats, k=4)
