@@ -30,10 +30,31 @@ class HostRule:
         return f"*.{self.host}{self.path}**"
 
 
-# Verdicts by place, and what is blocked where none of them fits.
+# Verdicts by place.
 HOST_RULES = (HostRule("net", "/", BLOCK), HostRule("example.net", "/en/", ALLOW),
               HostRule("example.com", "/de/", BLOCK), HostRule("org", "/fr/", ALLOW))
-BLOCKED_GLOBS = ("*spam*/**", "*.ads-*/**", "*.ads.*/**", "*pills*/**", "*casino*/**", "*porn*/**", "*.xxx/**", "**/ads/**", "**.exe")
+
+# What is blocked where no place rule fits. Stems tell a host anywhere in its name.
+BLOCKED_STEMS = {
+    "gambling": ("casino", "gambling", "sportsbook", "bet365", "jackpot", "freebets", "free-bets", "pokerstars", "onlinepoker",
+                 "online-poker", "online-slots"),
+    "adult": ("porn", "hentai", "xvideos", "xhamster", "camgirl", "sexcam", "sex-cam", "livesex", "adultfriend", "adult-x",
+              "adult-cam", "adult-chat", "adult-dating", "adult-film", "adult-movie", "adult-sex", "adult-video"),
+    "drugs": ("pills", "viagra", "cialis-", "-cialis", "buy-xanax", "buy-tramadol"),
+    "spam": ("spam", "link-farm", "linkfarm", "get-rich-quick", "free-iphone", "replica-watches"),
+    "malware": ("phishing", "malware-", "keygen", "warez", "cracked-software"),
+    "adverts": ("doubleclick", "adserver", "ad-server", "popunder", "clickbank"),
+}
+# Names tell a host only as a whole part of it, between dots and hyphens.
+BLOCKED_NAMES = {
+    "gambling": ("bets", "betting", "bookmaker", "bookmakers", "poker", "roulette", "slots"),
+    "adult": ("xxx", "nudes", "escorts", "milf"),
+    "adverts": ("ads", "adclick"),
+}
+BLOCKED_PATHS = ("**/ads/**", "**.exe")
+BLOCKED_GLOBS = (*(f"*{stem}*/**" for stems in BLOCKED_STEMS.values() for stem in stems),
+                 *(f"*{before}{name}{after}/**" for names in BLOCKED_NAMES.values() for name in names
+                   for before in ".-" for after in ("", ".*", "-*")), *BLOCKED_PATHS)
 
 
 class GlobAutomaton:
@@ -112,20 +133,22 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url",
 
     URLs are compared as ``.host/path``. The longest fitting host rule decides;
     of equally long ones, the first. Where none fits, ``rule`` is missing and a
-    URL is blocked if one of ``blocked`` fits it. A missing URL, or one without
-    ``://``, has an empty host and path and is allowed. Other columns are not read.
+    URL is blocked if one of ``blocked`` fits it, with an empty path read as ``/``.
+    A missing URL, or one without ``://``, has an empty host and path and is
+    allowed. Other columns are not read.
     """
-    automaton = GlobAutomaton([rule.glob for rule in rules] + list(blocked))
+    places, unwanted = GlobAutomaton([rule.glob for rule in rules]), GlobAutomaton(list(blocked))
     ranked = sorted(range(len(rules)), key=lambda k: -len(rules[k].name))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = automaton.match([f".{h}{p}".encode() for h, p in zip(batch["host"], batch["path"])])
+            urls = list(zip(batch["host"], batch["path"]))
+            found = places.match([f".{h}{p}".encode() for h, p in urls])
+            bad = unwanted.match([f".{h}{p or '/'}".encode() for h, p in urls]).any(axis=1)
             best = [next((k for k in ranked if row[k]), None) for row in found]
             yield batch.assign(
                 rule=[None if k is None else rules[k].name for k in best],
-                verdict=[rules[k].verdict if k is not None else BLOCK if row[len(rules):].any() else ALLOW
-                         for k, row in zip(best, found)])
+                verdict=[rules[k].verdict if k is not None else BLOCK if b else ALLOW for k, b in zip(best, bad)])
 
     parts = pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"),
                          url_path(F.col(url)).alias("path"))

@@ -269,3 +269,14 @@ def test_url_verdicts(spark):
     got = {r.page_id: tuple(r)[1:] for r in url_filter.judge_urls(pages).collect()}
     assert got == dict(enumerate(cases.values()))
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_unwanted_hosts_are_blocked_by_category_with_or_without_a_path(spark):
+    """Made-up hosts."""
+    blocked = ["my-casino.example.com", "free-bets.example.com", "bets.example.com", "top-poker.example.com", "adult-x.example.com",
+               "cheap-pills.example.com", "m.ads-track.example.com", "a.xxx"]
+    allowed = ["alphabets.example.com", "better.example.com", "adult-education.example.com", "roads.example.com", "essex.example.com"]
+    hosts = [(host + path, host in blocked) for host in blocked + allowed for path in ("", "/", "?q", "/en/1")]
+    pages = spark.createDataFrame([(k, f"http://{u}") for k, (u, _) in enumerate(hosts)], "page_id long, url string")
+    got = {hosts[r.page_id][0]: r.verdict == "block" for r in url_filter.judge_urls(pages).collect()}
+    assert got == dict(hosts)
