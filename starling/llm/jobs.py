@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starling.llm import (decontaminate, html_text, language_model, mixing, quality_model, quality_rules, sharding,
-                          simhash, toxicity, url_filter)
+from starling.llm import (alignment, decontaminate, html_text, language_model, lexical_search, mixing, private_data,
+                          quality_model, quality_rules, sharding, simhash, toxicity, url_filter)
 from starling.llm.labelled import hash_fold
 from starling.llm.text import word_count
 from starling.session import ensure_checkpoint_dir, path_join
@@ -105,3 +105,33 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each web page, without menus, adverts, comments and the like."""
     return html_text.extract_text(read_table(spark, root, "pages"))
+
+
+def private_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in each document's text.
+
+    The counts and ``base_sha256`` cover what fixed patterns find; ``spans`` also
+    lists what a model adds. A find is written as kind:start:end, ends excluded.
+    """
+    found = private_data.find_private_data(read_table(spark, root, "documents"))
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return found.select("doc_id", *map(count, private_data.PATTERN_KINDS),
+                        F.sha2(written(by_pattern).cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document's text."""
+    return alignment.align_tokenizers(read_table(spark, root, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def item_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
