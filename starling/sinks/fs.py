@@ -7,6 +7,8 @@ readers and writers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -79,3 +81,16 @@ def partition_folders(spark: SparkSession, root: str, columns: list[str]) -> lis
                     nxt.append((values + [unquote(name.split("=", 1)[1])], f"{folder}/{name}"))
         found = nxt
     return found
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears at once and complete; fail if it exists already."""
+    staged = f"{path}.{uuid.uuid4().hex[:12]}"
+    write_text(spark, staged, text)
+    rename(spark, staged, path)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made itself in the same run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
