@@ -69,6 +69,39 @@ def orphans(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> DataFrame
     return child.filter(present).join(parent.select(*on).distinct(), list(on), "left_anti")
 
 
+def table_differences(published: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every key whose rows differ between two tables: ``key``, ``difference`` and ``changed_columns``.
+
+    A key is ``missing`` in the published table, ``extra`` in it, or ``changed``,
+    with the names of the columns that differ. Both tables are cut down to the key
+    and a 64-bit digest of each other value, so long texts are never shuffled
+    and a single grouping by key compares them. The order of rows and columns does
+    not matter. A key that a table holds twice fails the query.
+    """
+    if set(published.columns) != set(source.columns):
+        raise ValueError(f"the tables differ in columns: {sorted(set(published.columns) ^ set(source.columns))}")
+    others = sorted(set(source.columns) - set(key))
+
+    def digests(table: DataFrame, side: str) -> DataFrame:
+        # The digest alone does not tell NULL from no value.
+        return table.select(*key, F.lit(side).alias("_side"), F.array(
+            *[F.xxhash64(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in others]).cast("array<long>").alias("_values"))
+
+    def of(side: str, found: Callable) -> Column:
+        return found(F.when(F.col("_side") == side, F.col("_values")))
+
+    both = digests(published, "published").unionByName(digests(source, "source")).groupBy(*key).agg(
+        of("published", F.count).alias("_n"), of("source", F.count).alias("_m"),
+        of("published", F.max).alias("_published"), of("source", F.max).alias("_source"))
+    repeated = F.raise_error(F.concat(F.lit(f"repeated key {list(key)}: "), F.to_json(F.struct(*key)))).cast("string")
+    names = F.array(*[F.lit(c) for c in others]).cast("array<string>")
+    changed = F.filter(names, lambda name, k: F.get("_published", k) != F.get("_source", k))
+    difference = (F.when(F.greatest("_n", "_m") > 1, repeated).when(F.col("_n") == 0, "missing").when(F.col("_m") == 0, "extra")
+                  .when(F.col("_published") != F.col("_source"), "changed"))
+    return (both.withColumn("difference", difference).filter(F.col("difference").isNotNull())
+            .select(*key, "difference", F.when(F.col("difference") == "changed", F.array_join(changed, ",")).alias("changed_columns")))
+
+
 # --------------------------------------------------------------------------
 # Gated suites
 # --------------------------------------------------------------------------

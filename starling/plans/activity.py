@@ -6,7 +6,7 @@ nothing) of identified users (``userId`` all digits) with a timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from starling.functions.columns import digits_to_long, epoch_millis_ntz, file_date_of, is_digits
 from starling.operators.ordered import with_previous
@@ -120,6 +120,59 @@ def source_manifest(log: DataFrame) -> DataFrame:
     ).select("log_file", file_date.alias("file_date"), "rows", "repeated_rows", "late_rows")
 
 
+def song_approval(log: DataFrame) -> DataFrame:
+    """Plays, thumbs up and thumbs down of each (song, artist).
+
+    A thumb belongs to the latest earlier play of the same user and session; one
+    without such a play counts nowhere. Of plays at the same time, the one with
+    the greatest position, then song, then artist takes it. Rows meet only within
+    one session, so a busy user is spread over many tasks.
+    """
+    thumbs = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down"}
+    events = (log.filter(F.col("page").isin(PLAY_PAGE, *thumbs) & F.col("ts").isNotNull() & F.col("userId").rlike(r"\A[0-9]+\z"))
+              .select(*EVENT_FIELDS).distinct())
+    play = F.col("page") == PLAY_PAGE
+    earlier = Window.partitionBy("userId", "sessionId").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(play, F.struct("ts", "itemInSession", "song", "artist"))).over(earlier)
+    rated = events.select("page", "song", "artist", last.alias("last")).filter(play | F.col("last").isNotNull())
+    return (rated.groupBy(*[F.when(play, F.col(c)).otherwise(F.col(f"last.{c}")).alias(c) for c in ("song", "artist")])
+            .agg(F.count_if(play).alias("plays"), *[F.count_if(F.col("page") == page).alias(name) for page, name in thumbs.items()]))
+
+
+CHURN_PAGE = "Cancellation Confirmation"
+
+
+def listener_churn_drivers(log: DataFrame) -> DataFrame:
+    """The mean of each behaviour feature among churned and among retained users.
+
+    Features are shares and rates, which don't depend on how long a user was
+    seen: the share of each page, of paid events, and the events per session. A
+    churned user counts up to the first confirmation of the cancellation.
+    """
+    events = log.filter(is_digits("userId")).withColumn("user_id", digits_to_long("userId"))
+    left = events.filter(F.col("page") == CHURN_PAGE).groupBy("user_id").agg(F.min("ts").alias("until"), F.lit(True).alias("churned"))
+    seen = (events.filter(F.col("ts").isNotNull() & ~F.col("page").isin("Cancel", CHURN_PAGE)).select("user_id", *EVENT_FIELDS).distinct()
+            .join(left, "user_id", "left").filter(F.col("until").isNull() | (F.col("ts") <= F.col("until"))))
+    # A row for each user, session and page. Written once: users, pages and features read it.
+    visits = seen.groupBy("user_id", F.coalesce("churned", F.lit(False)).alias("churned"), "sessionId", "page").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("level") == "paid").alias("paid")).checkpoint()
+    users = visits.groupBy("user_id", "churned").agg(
+        F.sum("n").alias("events"), F.sum("paid").alias("paid"), F.count_distinct("sessionId").alias("sessions"))
+    rates = users.select("churned", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("feature"), value.alias("value"))
+        for name, value in (("paid_share", F.col("paid") / F.col("events")), ("events_per_session", F.col("events") / F.col("sessions")))])))
+    shares = (visits.groupBy("user_id", "page").agg(F.sum("n").alias("n")).join(users, "user_id")
+              .select("churned", F.concat(F.lit("page:"), "page").alias("feature"), (F.col("n") / F.col("events")).alias("value")))
+    # Users who never visited a page have no row for it, so sums are divided by the number of all users.
+    counts = dict(users.groupBy("churned").count().collect())
+
+    def mean(churned: bool) -> F.Column:
+        total = F.coalesce(F.sum(F.when(F.col("churned") == churned, F.col("value"))), F.lit(0.0))
+        return total / F.lit(counts[churned]) if churned in counts else F.lit(None).cast("double")
+
+    return rates.unionByName(shares).groupBy("feature").agg(mean(True).alias("churned_mean"), mean(False).alias("retained_mean"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
@@ -242,3 +295,33 @@ SELECT upgraded, count(*) AS users, CAST(sum(sessions) AS BIGINT) AS sessions,
        CAST(sum(adverts) AS BIGINT) AS adverts, sum(adverts) / sum(sessions) AS adverts_per_session
 FROM per_user GROUP BY 1
 """
+
+SONG_APPROVAL_SQL = """
+WITH e AS (SELECT DISTINCT * EXCLUDE (log_file) FROM activity_log
+           WHERE ts IS NOT NULL AND regexp_full_match(userId, '[0-9]+')),
+p AS (SELECT * FROM e WHERE page = 'NextSong'),
+t AS (SELECT *, row_number() OVER () AS thumb FROM e WHERE page IN ('Thumbs Up', 'Thumbs Down')),
+credited AS (
+  SELECT t.page, p.song, p.artist, row_number() OVER (PARTITION BY thumb ORDER BY p.ts DESC, p.itemInSession DESC NULLS LAST,
+         p.song DESC NULLS LAST, p.artist DESC NULLS LAST) AS place
+  FROM t JOIN p ON p.userId = t.userId AND p.sessionId = t.sessionId AND p.ts < t.ts)
+SELECT song, artist, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(*) FILTER (WHERE page = 'Thumbs Up') AS thumbs_up, count(*) FILTER (WHERE page = 'Thumbs Down') AS thumbs_down
+FROM (SELECT page, song, artist FROM p UNION ALL SELECT page, song, artist FROM credited WHERE place = 1) GROUP BY 1, 2
+"""
+
+LISTENER_CHURN_DRIVERS_SQL = """
+WITH l AS (SELECT *, TRY_CAST(userId AS BIGINT) AS user_id FROM activity_log WHERE regexp_full_match(userId, '[0-9]+')),
+c AS (SELECT user_id, min(ts) AS until FROM l WHERE page = 'Cancellation Confirmation' GROUP BY 1),
+e AS (SELECT DISTINCT * EXCLUDE (log_file) FROM l WHERE ts IS NOT NULL AND page NOT IN ('Cancel', 'Cancellation Confirmation')),
+k AS (SELECT e.*, c.user_id IS NOT NULL AS churned FROM e LEFT JOIN c USING (user_id) WHERE until IS NULL OR ts <= until),
+u AS (SELECT user_id, churned, count(*) AS n, count(*) FILTER (WHERE level = 'paid') AS paid, count(DISTINCT sessionId) AS sessions
+      FROM k GROUP BY 1, 2),
+f AS (
+  SELECT user_id, churned, 'page:' || page AS feature, coalesce(visits, 0) / n AS value
+  FROM u CROSS JOIN (SELECT DISTINCT page FROM k) LEFT JOIN (SELECT user_id, page, count(*) AS visits FROM k GROUP BY 1, 2) USING (user_id, page)
+  UNION ALL SELECT user_id, churned, 'paid_share', paid / n FROM u
+  UNION ALL SELECT user_id, churned, 'events_per_session', n / sessions FROM u)
+SELECT feature, avg(value) FILTER (WHERE churned) AS churned_mean, avg(value) FILTER (WHERE NOT churned) AS retained_mean
+FROM f GROUP BY 1
+"""

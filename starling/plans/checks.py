@@ -6,13 +6,16 @@ per check; nothing but that result is collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starling.functions.columns import SAS_MISSING_DATE, number_text
-from starling.operators.quality import domain_violations, duplicate_keys, null_counts, row_counts
+from starling.functions.columns import SAS_MISSING_DATE, file_date_of, number_text
+from starling.operators.quality import domain_violations, duplicate_keys, null_counts, row_counts, table_differences
 from starling.plans import star, travel
+from starling.plans.star import DIM_USERS_SQL
+from starling.plans.star_jobs import DELETE_BY_KEYS_SQL, delete_cancelled_users
 from starling.schemas import RAW_TABLES
 from starling.sources.labels import extract_code_labels
 from starling.sources.raw import read_raw
@@ -128,6 +131,19 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     return row_counts({name: read_raw(spark, root, name) for name in RAW_TABLES})
 
 
+def audit_published_table(spark: SparkSession, root: str, published: DataFrame | None = None,
+                          source: DataFrame | None = None, key: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Name every key whose rows differ between a published table and its source.
+
+    By default the users as of the end of November 2022 are compared with those that
+    are left after cancelled users have been removed.
+    """
+    if published is None:
+        log = read_raw(spark, root, "activity_log")
+        published = star.dim_users(log.filter(file_date_of("log_file") < F.lit("2022-12-01").cast("date")))
+    return table_differences(published, source if source is not None else delete_cancelled_users(spark, root), key)
+
+
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Source and target row counts of the song-play, arrivals and songs loads."""
     log, catalog = read_raw(spark, root, "activity_log"), read_raw(spark, root, "song_catalog")
@@ -154,6 +170,20 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
 
+AUDIT_PUBLISHED_TABLE_SQL = f"""
+WITH s AS ({DELETE_BY_KEYS_SQL}),
+p AS ({DIM_USERS_SQL.replace("FROM activity_log", "FROM (SELECT * FROM activity_log WHERE regexp_extract(log_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}') < '2022-12-01')")}),
+b AS (SELECT coalesce(p.user_id, s.user_id) AS user_id, p.user_id IS NULL AS missing, s.user_id IS NULL AS extra,
+             array_to_string(list_filter([
+               CASE WHEN p.first_name IS DISTINCT FROM s.first_name THEN 'first_name' END, CASE WHEN p.gender IS DISTINCT FROM s.gender THEN 'gender' END,
+               CASE WHEN p.last_name IS DISTINCT FROM s.last_name THEN 'last_name' END, CASE WHEN p.level IS DISTINCT FROM s.level THEN 'level' END],
+               lambda x: x IS NOT NULL), ',') AS changed
+      FROM p FULL JOIN s ON p.user_id = s.user_id)
+SELECT user_id, CASE WHEN missing THEN 'missing' WHEN extra THEN 'extra' ELSE 'changed' END AS difference,
+       CASE WHEN NOT missing AND NOT extra THEN changed END AS changed_columns
+FROM b WHERE missing OR extra OR changed <> ''
+"""
+
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {t}"
     for t, cols in NOT_NULL_COLUMNS.items() for c in cols)

@@ -32,10 +32,16 @@ def _fact(spark, root):
     return star.fact_songplays(_log(spark, root), _catalog(spark, root))
 
 
-def fact_songplays(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the song-play fact partitioned by year and month; report match counts."""
+def fact_songplays(spark: SparkSession, root: str, out: str | None = None, rule: str = "exact",
+                   every_match: bool = False) -> DataFrame:
+    """Write the song-play fact partitioned by year and month; report match counts.
+
+    ``rule`` says when a length agrees with a duration (:func:`compare_match_rules`
+    shows what each finds), ``every_match`` keeps all songs that match a play.
+    """
     out = out or scratch_path(spark, "songplays")
-    fact = published(_fact(spark, root), "songplays", out, partition_by=["year", "month"])
+    fact = star.fact_songplays(_log(spark, root), _catalog(spark, root), rule=rule, every_match=every_match)
+    fact = published(fact, "songplays", out, partition_by=["year", "month"])
     row = fact.agg(F.count_if(F.col("song_id").isNotNull()).alias("matched"),
                    F.count_if(F.col("song_id").isNull()).alias("unmatched")).first()
     fs.write_text(spark, path_join(out, "_metrics.json"), json.dumps(
@@ -123,6 +129,18 @@ def hourly_play_profile(spark: SparkSession, root: str) -> DataFrame:
     return R.hourly_play_profile(_fact(spark, root))
 
 
+def compare_match_rules(spark: SparkSession, root: str) -> DataFrame:
+    return R.compare_match_rules(_log(spark, root), _catalog(spark, root))
+
+
+def song_approval(spark: SparkSession, root: str) -> DataFrame:
+    return A.song_approval(_log(spark, root))
+
+
+def listener_churn_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return A.listener_churn_drivers(_log(spark, root))
+
+
 def approx_listeners_per_song(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_listeners_per_song(_fact(spark, root))
 

@@ -19,8 +19,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, functions as F
 
 from starling.functions.columns import epoch_millis_of
-from starling.plans.star import (STAR_CTES_SQL, dim_artists, dim_songs, dim_users,
-                                 fact_songplays, user_plays)
+from starling.plans.star import (DURATION_RULES, STAR_CTES_SQL, dim_artists, dim_songs, dim_users,
+                                 fact_songplays, plays, user_plays)
 
 
 def _top_k_song_rows(counts: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
@@ -174,6 +174,27 @@ def approx_listeners_per_song(fact: DataFrame, lg_config_k: int = 14) -> DataFra
         F.count(F.lit(1)).alias("plays"))
 
 
+def compare_match_rules(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays that find a song under each duration rule, and the fact's size if all matches were kept.
+
+    Plays are counted per (song, artist, length) first, so the join meets each
+    combination once however often it was played. All rules share one
+    equi-join: both sides carry a row for each rule with the length as it sees it.
+    """
+    def under_each_rule(seconds: str) -> F.Column:
+        return F.inline(F.array(*[F.struct(F.lit(name).alias("duration_rule"), change(F.col(seconds)).alias("seconds"))
+                                  for name, change in DURATION_RULES.items()]))
+
+    key = ["duration_rule", "song", "artist", "seconds"]
+    played = (plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
+              .select("song", "artist", "n", under_each_rule("length")))
+    songs = (catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", under_each_rule("duration"))
+             .distinct().groupBy(*key).agg(F.count("song_id").alias("songs")))
+    return played.join(songs, key, "left").groupBy("duration_rule").agg(
+        F.sum("n").alias("plays"), F.coalesce(F.sum(F.when(F.col("songs") > 0, F.col("n"))), F.lit(0)).alias("matched_plays"),
+        F.sum(F.col("n") * F.greatest(F.col("songs"), F.lit(1))).alias("fact_rows"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) with the default parameters.
 # --------------------------------------------------------------------------
@@ -252,3 +273,18 @@ SELECT CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday, CAST(hour(start_ti
 FROM fact GROUP BY 1, 2
 """
 
+COMPARE_MATCH_RULES_SQL = f"""
+WITH {STAR_CTES_SQL},
+rules AS (SELECT unnest(['exact', 'float32', 'whole_seconds']) AS duration_rule),
+seen AS (SELECT *, row_number() OVER () AS play FROM plays),
+found AS (
+  SELECT duration_rule, play, count(DISTINCT c.song_id) AS songs
+  FROM rules CROSS JOIN seen p LEFT JOIN song_catalog c ON c.title = p.song AND c.artist_name = p.artist AND
+    CASE duration_rule WHEN 'exact' THEN c.duration = p.length
+                       WHEN 'float32' THEN CAST(c.duration AS FLOAT) = CAST(p.length AS FLOAT)
+                       ELSE round(c.duration) = round(p.length) END
+  GROUP BY 1, 2)
+SELECT duration_rule, count(*) AS plays, count(*) FILTER (WHERE songs > 0) AS matched_plays,
+       CAST(sum(greatest(songs, 1)) AS BIGINT) AS fact_rows
+FROM found GROUP BY 1
+"""

@@ -76,12 +76,14 @@ def stage_catalog(catalog: DataFrame) -> DataFrame:
 # Plays
 # --------------------------------------------------------------------------
 
+def play_events(log: DataFrame) -> DataFrame:
+    """Events of page ``NextSong`` with a timestamp, without the file."""
+    return log.filter((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull()).select(*EVENT_FIELDS)
+
+
 def plays(log: DataFrame, extra_filter=None) -> DataFrame:
-    """Distinct play events (page ``NextSong`` with a timestamp), without the file."""
-    cond = (F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull()
-    if extra_filter is not None:
-        cond = cond & extra_filter
-    return log.filter(cond).select(*EVENT_FIELDS).distinct()
+    """Distinct play events: a file delivered twice adds none."""
+    return play_events(log if extra_filter is None else log.filter(extra_filter)).distinct()
 
 
 def shared_plays(log: DataFrame) -> DataFrame:
@@ -159,19 +161,38 @@ def time_from_plays(play_rows: DataFrame, weekday: str = "sunday1") -> DataFrame
 # Fact
 # --------------------------------------------------------------------------
 
-def song_lookup(catalog: DataFrame) -> DataFrame:
-    """(title, artist name, duration) -> smallest matching song_id and its artist_id."""
-    picked = first_per_key(catalog, ["title", "artist_name", "duration"],
-                           ["song_id", "track_file", "artist_id"], ["song_id", "artist_id"])
+# When a play's length agrees with a song's duration: both are equal after this change.
+# "float32" suits lengths that once passed through 32-bit numbers, "whole_seconds" rounded ones.
+DURATION_RULES = {
+    "exact": lambda seconds: seconds,
+    "float32": lambda seconds: seconds.cast("float").cast("double"),
+    "whole_seconds": lambda seconds: F.round(seconds),
+}
+
+
+def song_lookup(catalog: DataFrame, rule: str = "exact", every_match: bool = False) -> DataFrame:
+    """(title, artist name, duration under ``rule``) -> smallest matching song_id and its artist_id.
+
+    With ``every_match`` each matching song_id has a row of its own.
+    """
+    rows = catalog.withColumn("duration", DURATION_RULES[rule](F.col("duration")))
+    key = ["title", "artist_name", "duration"]
+    picked = first_per_key(rows, key + ["song_id"], ["track_file", "artist_id"], ["artist_id"]) if every_match \
+        else first_per_key(rows, key, ["song_id", "track_file", "artist_id"], ["song_id", "artist_id"])
     return picked.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                          F.col("duration").alias("length"), "song_id", "artist_id")
 
 
-def fact_from_plays(play_rows: DataFrame, catalog: DataFrame | None = None,
-                    lookup: DataFrame | None = None) -> DataFrame:
-    """Resolve distinct plays against the catalog (or a prepared lookup) and shape fact rows."""
-    keyed = play_rows.withColumn("songplay_id", row_key(EVENT_KEY_FIELDS))
-    lookup = lookup if lookup is not None else song_lookup(catalog)
+def fact_from_plays(play_rows: DataFrame, catalog: DataFrame, rule: str = "exact",
+                    every_match: bool = False) -> DataFrame:
+    """Resolve distinct plays against the catalog and shape fact rows.
+
+    ``rule`` is one of ``DURATION_RULES``. A play has one row, with the smallest
+    song_id that matches, or with ``every_match`` one row for each.
+    """
+    keyed = (play_rows.withColumn("songplay_id", row_key(EVENT_KEY_FIELDS))
+             .withColumn("length", DURATION_RULES[rule](F.col("length"))))
+    lookup = song_lookup(catalog, rule, every_match)
     # Equi-join on three keys: Spark broadcasts the lookup when its measured
     # size allows and otherwise sort-merges; AQE splits a skewed (hot song) side.
     matched = keyed.join(lookup, ["song", "artist", "length"], "left")
@@ -189,9 +210,10 @@ def fact_from_plays(play_rows: DataFrame, catalog: DataFrame | None = None,
     )
 
 
-def fact_songplays(log: DataFrame, catalog: DataFrame, extra_filter=None) -> DataFrame:
+def fact_songplays(log: DataFrame, catalog: DataFrame, extra_filter=None, rule: str = "exact",
+                   every_match: bool = False) -> DataFrame:
     """One fact row per distinct play, with its resolved song and artist."""
-    return fact_from_plays(plays(log, extra_filter), catalog).select(*SONGPLAY_COLUMNS)
+    return fact_from_plays(plays(log, extra_filter), catalog, rule, every_match).select(*SONGPLAY_COLUMNS)
 
 
 # --------------------------------------------------------------------------

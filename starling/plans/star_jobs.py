@@ -12,7 +12,8 @@ from starling.operators import quality as Q
 from starling.operators.loads import delete_by_keys as _delete_by_keys
 from starling.operators.ordered import dense_sequence
 from starling.plans import star
-from starling.schemas import ACTIVITY_LOG, EVENT_FIELDS, SONGPLAY_COLUMNS, SONGPLAYS
+from starling.plans.star_warehouse import StarWarehouse
+from starling.schemas import ACTIVITY_LOG, SONGPLAY_COLUMNS
 from starling.session import path_join, scratch_path
 from starling.sinks import fs, tables
 from starling.sources.raw import read_raw
@@ -60,20 +61,6 @@ def stage_song_catalog(spark: SparkSession, root: str, out: str | None = None) -
     return staged
 
 
-# Published star tables: name -> (key, partition columns, columns sorted within files).
-STAR_LAYOUT = {
-    "songplays": (["songplay_id"], ["year", "month"], ["start_time"]),
-    "users": (["user_id"], [], ["user_id"]),
-    "songs": (["song_id"], ["year"], ["artist_id", "song_id"]),
-    "artists": (["artist_id"], [], ["artist_id"]),
-    "time": (["start_time"], ["year", "month"], ["start_time"]),
-}
-
-
-def build_star_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    return star_tables_from_plays(star.plays(log), catalog)
-
-
 def star_tables_from_plays(play_rows: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The five star tables from distinct plays (raw schema) and the catalog."""
     return {
@@ -85,24 +72,14 @@ def star_tables_from_plays(play_rows: DataFrame, catalog: DataFrame) -> dict[str
     }
 
 
-def publish_star_table(df: DataFrame, name: str, warehouse: str) -> None:
-    """Publish one star table in its layout, once its key is proven unique and complete."""
-    key, parts, order = STAR_LAYOUT[name]
-    body = (df.repartitionByRange(*parts, *order) if parts else df.hint("rebalance")) \
-        .sortWithinPartitions(*parts, *order)
-    tables.publish(body, path_join(warehouse, name), partition_by=parts, checks=[Q.require_key(key)])
-
-
 def build_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stage both inputs, build the five tables, check and publish each, report counts.
-
-    The log is scanned and de-duplicated once, into a staging table every
-    star table is built from.  Each table is published only after its key
-    is proven unique, non-NULL and the table non-empty; a failure raises and
-    leaves every previously published version readable.  A rerun publishes
-    new versions of the same tables, so nothing is ever appended twice.
-    Songs are partitioned by year and clustered by artist within files:
-    one folder per artist would mean one small file per artist and year.
+    """Stage both inputs, build the five tables, check all of them, switch to them at once, report counts.
+
+    The log is scanned and de-duplicated once, into a staging table every star
+    table is built from. If a key is repeated or missing, or a table is empty,
+    the job fails and all tables stay as they were. A rerun replaces them, so
+    nothing is appended twice. ``out`` is a :class:`StarWarehouse`, which month
+    reloads and streams can continue.
     """
     out = out or scratch_path(spark, "star")
     staging = path_join(out, "staging")
@@ -110,18 +87,14 @@ def build_star_schema(spark: SparkSession, root: str, out: str | None = None) ->
                    path_join(staging, "raw_events"))
     raw_events = tables.read_current(spark, path_join(staging, "raw_events"), ACTIVITY_LOG)
     _stage_events(spark, raw_events, staging)
-    stage_song_catalog(spark, root, staging)
-    play_rows = raw_events.filter((F.col("page") == star.PLAY_PAGE) & F.col("ts").isNotNull()) \
-        .select(*EVENT_FIELDS)
-    catalog = read_raw(spark, root, "song_catalog")
-    for name, df in star_tables_from_plays(play_rows, catalog).items():
-        publish_star_table(df, name, out)
-    counts = {name: tables.read_current(spark, path_join(out, name)) for name in STAR_LAYOUT}
-    match = counts["songplays"].agg(
+    warehouse = StarWarehouse(spark, out)
+    warehouse.build(raw_events, stage_song_catalog(spark, root, staging), distinct=True)
+    built = warehouse.tables()
+    match = built["songplays"].agg(
         F.count_if(F.col("song_id").isNotNull()).alias("matched"),
         F.count_if(F.col("song_id").isNull()).alias("unmatched")).first()
     _metrics(spark, out, {"matched_plays": match["matched"], "unmatched_plays": match["unmatched"]})
-    return Q.row_counts(counts)
+    return Q.row_counts(built)
 
 
 def quality_gate_star(spark: SparkSession, root: str, raise_on_failure: bool = True,
@@ -133,7 +106,7 @@ def quality_gate_star(spark: SparkSession, root: str, raise_on_failure: bool = T
     """
     log, catalog = read_raw(spark, root, "activity_log"), read_raw(spark, root, "song_catalog")
     if warehouse:
-        t = {name: tables.read_current(spark, path_join(warehouse, name)) for name in STAR_LAYOUT}
+        t = StarWarehouse(spark, warehouse).tables()
     else:
         t = star_tables_from_plays(star.shared_plays(log), catalog)
     def count(df):
@@ -176,25 +149,19 @@ def number_songplays(spark: SparkSession, root: str, offset: int = 0) -> DataFra
 
 
 def reload_month_partition(spark: SparkSession, root: str, year: int = 2022, month: int = 11,
-                           fact_table: str | None = None) -> DataFrame:
-    """Restage one month's log files and overwrite only that month's fact partition.
+                           warehouse: str | None = None) -> DataFrame:
+    """Restage one month's log files and replace only that month's plays in a star warehouse.
 
     The input is narrowed to the run month's folder (``log_data/yyyy/mm/``), a
-    prefix that lets the Parquet scan skip other months' row groups. Only the
-    ``year=yyyy/month=m`` folder is replaced, with no rows if the month has none
-    left. ``fact_table`` may be the ``songplays`` table of a built warehouse,
-    whose current version is then changed.
+    prefix that lets the Parquet scan skip other months' row groups. The new
+    plays are written beside the old ones, which readers keep until
+    all tables are checked and switched. A month without plays becomes empty.
     """
-    fact_table = fact_table or scratch_path(spark, "songplays")
-    fact_table = tables.current_path(spark, fact_table) or fact_table
-    folder = f"log_data/{year:04d}/{month:02d}/"
-    log = read_raw(spark, root, "activity_log").filter(F.col("log_file").startswith(folder))
-    rows = star.fact_songplays(log, read_raw(spark, root, "song_catalog"))
-    rows = rows.filter((F.col("year") == year) & (F.col("month") == month))
-    (rows.drop("year", "month").hint("rebalance").write.mode("overwrite")
-     .parquet(path_join(fact_table, f"year={year}", f"month={month}")))
-    return (spark.read.schema(SONGPLAYS).parquet(fact_table)
-            .filter((F.col("year") == year) & (F.col("month") == month)).select(*SONGPLAY_COLUMNS))
+    stars = StarWarehouse(spark, warehouse or scratch_path(spark, "star"))
+    stars.add_songs(read_raw(spark, root, "song_catalog"))
+    log = read_raw(spark, root, "activity_log")
+    stars.reload_month(log.filter(F.col("log_file").startswith(f"log_data/{year:04d}/{month:02d}/")), year, month)
+    return stars.tables()["songplays"].filter((F.col("year") == year) & (F.col("month") == month))
 
 
 def compact_partitioned(spark: SparkSession, src: str, dst: str, partition_by: list[str],
@@ -202,31 +169,32 @@ def compact_partitioned(spark: SparkSession, src: str, dst: str, partition_by: l
                         schema=None) -> DataFrame:
     """Rewrite a partitioned Parquet table into right-sized files sorted by ``sort_by``.
 
-    Each partition gets ``ceil(bytes / target_file_bytes)`` time slices of
-    equal span; rows are shuffled by (partition, slice) and sorted, so each
-    partition holds at most that many files, each covering a disjoint,
-    ordered range.  Partition sizes come from file metadata, not a scan.
-    The copy is published as a new version only after its row count equals
-    the source's.
+    Each partition gets ``ceil(bytes / target_file_bytes)`` slices of about
+    equally many rows, cut at quantiles of ``sort_by``, so a busy day is spread
+    over several files. Each slice is one task and one file with a range of its
+    own. Partition sizes come from file metadata, not a scan. The copy is
+    published as a new version only after its row count equals the source's.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(src)
-    sizes = []
+    sizes, total = [], 0
     for values, folder in fs.partition_folders(spark, src, partition_by):
-        nbytes = fs.content_bytes(spark, folder)
-        sizes.append((*values, max(1, math.ceil(nbytes / target_file_bytes))))
+        files = max(1, math.ceil(fs.content_bytes(spark, folder) / target_file_bytes))
+        sizes.append((*values, files, total))
+        total += files
+    steps = 4 * max((files for *_, files, _ in sizes), default=1)
     key_types = {f.name: f.dataType for f in df.schema.fields}
-    plan = spark.createDataFrame(sizes, [*partition_by, "_files"]).select(
-        *[F.col(c).cast(key_types[c]).alias(c) for c in partition_by], "_files")
-    bounds = df.groupBy(*partition_by).agg(F.min(sort_by).alias("_lo"), F.max(sort_by).alias("_hi"))
-    span = F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col("_hi")) + 1
-    offset = F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col(sort_by))
-    sliced = (df.join(F.broadcast(plan), partition_by).join(F.broadcast(bounds), partition_by)
-              .withColumn("_slice", F.floor(offset * F.col("_files") / span)))
-    total = max(1, sum(s[-1] for s in sizes))
-    body = (sliced.repartition(total, *partition_by, "_slice")
-            .sortWithinPartitions(*partition_by, sort_by)
-            .drop("_files", "_lo", "_hi", "_slice"))
+    plan = spark.createDataFrame(sizes, ", ".join([f"{c} string" for c in partition_by] + ["_files int", "_first int"])).select(
+        *[F.col(c).cast(key_types[c]).alias(c) for c in partition_by], "_files", "_first")
+    quantiles = df.groupBy(*partition_by).agg(
+        F.percentile_approx(sort_by, [k / steps for k in range(1, steps)], max(10_000, 20 * steps)).alias("_at"))
+    # The last value of every slice but the last one; one row for each partition.
+    cuts = quantiles.join(plan, partition_by).select(*partition_by, "_first", F.transform(
+        F.filter(F.sequence(F.lit(1), "_files"), lambda k: k < F.col("_files")),
+        lambda k: F.element_at("_at", F.floor(k * steps / F.col("_files")).cast("int"))).alias("_cuts"))
+    body = (df.join(cuts, partition_by)
+            .repartitionById(max(1, total), (F.col("_first") + F.size(F.filter("_cuts", lambda cut: cut < F.col(sort_by)))).cast("int"))
+            .sortWithinPartitions(*partition_by, sort_by))
     source_rows = df.count()
     tables.publish(body.select(*df.columns), dst, partition_by=partition_by,
                    expected_rows=source_rows)

@@ -9,13 +9,18 @@ into NULL (or the column's documented default) instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
 
-from starling.functions.columns import sas_date, whole_number_to_int
+from pyspark.sql import Column, DataFrame, functions as F
+
+from starling.functions.columns import number_text, sas_date, whole_number_to_int
 from starling.sources.labels import code_table
 
 US_COUNTRY = "United States"
 AIR_MODE = 1
+# What a missing count of people is stored as, and the code of stays in no known state.
+MISSING_COUNT = -999
+CATCH_ALL_STATE = "99"
 
 
 # --------------------------------------------------------------------------
@@ -272,3 +277,67 @@ def visa_overstay_rate(arrivals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("stays_with_limit"),
         F.count_if(over).alias("overstays")).withColumn(
         "overstay_rate", F.col("overstays") / F.col("stays_with_limit"))
+
+
+def placeholder_codes(arrivals: DataFrame, countries: DataFrame, ports: DataFrame) -> DataFrame:
+    """Placeholder entries of the country and port lists, with the arrivals of any travel mode that use them.
+
+    A country has a row for citizenship (``i94cit``) and one for residence
+    (``i94res``). The arrivals are counted by code in one pass before the join.
+    """
+    lists = [("i94cit", countries, "country_code", "country_name"), ("i94res", countries, "country_code", "country_name"),
+             ("i94port", ports, "port_code", "port_name")]
+    entries = reduce(DataFrame.unionByName, [
+        table.select(F.lit(column).alias("reference"), F.col(code).cast("string").alias("code"), F.col(name).alias("label"))
+        for column, table, code, name in lists])
+    placeholders = entries.filter(F.col("label").contains("INVALID") | F.col("label").startswith("No Country Code")
+                                  | F.col("label").startswith("No PORT Code"))
+    used = arrivals.select(F.inline(F.array(*[
+        F.struct(F.lit(column).alias("reference"), (F.col(column) if column == "i94port" else number_text(column)).alias("code"))
+        for column, *_ in lists]))).groupBy("reference", "code").agg(F.count(F.lit(1)).alias("arrivals"))
+    return (placeholders.join(used, ["reference", "code"], "left")
+            .select("reference", "code", "label", F.coalesce("arrivals", F.lit(0)).alias("arrivals")))
+
+
+def airport_coverage_by_state(fact: DataFrame, airports: DataFrame, states: DataFrame) -> DataFrame:
+    """Open airfields and air arrivals of every state of stay, and arrivals per airfield.
+
+    The catch-all state is left out. Both sides are counted by state before they
+    meet, so neither multiplies the other.
+    """
+    fields = (airports.filter((F.col("type") != "closed") & F.col("iso_region").startswith("US-"))
+              .groupBy(F.substr("iso_region", F.lit(4)).alias("state_code")).agg(F.count(F.lit(1)).alias("airfields")))
+    stays = fact.groupBy(F.col("i94addr").alias("state_code")).agg(F.count(F.lit(1)).alias("arrivals"))
+    return (states.filter(F.col("state_code") != CATCH_ALL_STATE)
+            .join(fields, "state_code", "left").join(stays, "state_code", "left")
+            .select("state_code", "state_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("airfields", "arrivals")],
+                    (F.col("arrivals") / F.col("airfields")).alias("_rate"))
+            .select("state_code", "state_name", "airfields", "arrivals",
+                    F.when(F.col("airfields") > 0, F.coalesce("_rate", F.lit(0.0))).alias("arrivals_per_airfield")))
+
+
+def port_city_profile(fact: DataFrame, ports: DataFrame, demographics: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """Air arrivals per port and month, with the port city's population and usual temperature that month.
+
+    A port's name ends in its state, as in ``TOWN, ST``. Temperatures name no state, so a city
+    has one only if the demographics know its name in the port's state and no other.
+    """
+    def name(column: str) -> Column:
+        return F.lower(F.trim(column)).alias("_name")
+
+    def known(column: str) -> Column:
+        return F.max(F.when(F.col(column) != MISSING_COUNT, F.col(column))).alias(column)
+
+    monthly = fact.groupBy("i94port", "i94yr", "i94mon").agg(F.count(F.lit(1)).alias("arrivals"))
+    parts = [F.trim(F.regexp_extract("port_name", r"(?s)^(.*),(.*)$", k)) for k in (1, 2)]
+    cities = ports.filter(F.col("port_name").contains(",")).select(
+        F.col("port_code").alias("i94port"), parts[0].alias("city"), parts[1].alias("state_code"), F.lower(parts[0]).alias("_name"))
+    people = demographics.groupBy(name("city"), "state_code").agg(known("total_population"), known("foreign_born"))
+    alone = people.groupBy("_name").agg(F.count_distinct("state_code").alias("_states"))
+    usual = temperatures.groupBy(name("city"), F.month("noted_date").alias("i94mon")).agg(F.avg("average_temperature").alias("_usual"))
+    return (monthly.join(cities, "i94port", "left").join(people, ["_name", "state_code"], "left")
+            .join(people.join(alone.filter("_states = 1"), "_name").select("_name", "state_code", F.lit(True).alias("_own")),
+                  ["_name", "state_code"], "left")
+            .join(usual, ["_name", "i94mon"], "left")
+            .select("i94port", "i94yr", "i94mon", "arrivals", "city", "state_code", "total_population", "foreign_born",
+                    F.when(F.col("_own"), F.col("_usual")).alias("avg_temperature")))

@@ -133,6 +133,22 @@ def link_geography(spark: SparkSession, root: str) -> DataFrame:
                             read_raw(spark, root, "city_demographics"))
 
 
+def placeholder_codes(spark: SparkSession, root: str) -> DataFrame:
+    pairs = _pairs(spark, root)
+    return T.placeholder_codes(read_raw(spark, root, "arrivals"), T.dim_countries(pairs), T.dim_ports(pairs))
+
+
+def airport_coverage_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return T.airport_coverage_by_state(T.fact_arrivals(read_raw(spark, root, "arrivals")),
+                                       T.dim_airports(read_raw(spark, root, "airport_codes")), T.dim_states(_pairs(spark, root)))
+
+
+def port_city_profile(spark: SparkSession, root: str) -> DataFrame:
+    return T.port_city_profile(T.fact_arrivals(read_raw(spark, root, "arrivals")), T.dim_ports(_pairs(spark, root)),
+                               T.dim_demographics(read_raw(spark, root, "city_demographics")),
+                               T.dim_temperatures(read_raw(spark, root, "city_temperatures")))
+
+
 def decode_arrivals(spark: SparkSession, root: str) -> DataFrame:
     pairs = _pairs(spark, root)
     return T.decode_arrivals(read_raw(spark, root, "arrivals"), T.dim_countries(pairs),

@@ -203,3 +203,48 @@ SELECT visatype, count(*) AS stays_with_limit, count(*) FILTER (WHERE dep > lim)
        count(*) FILTER (WHERE dep > lim) / count(*) AS overstay_rate
 FROM a WHERE lim IS NOT NULL GROUP BY 1
 """
+
+PLACEHOLDER_CODES_SQL = f"""
+WITH {CODE_CTES},
+entries AS (SELECT 'i94cit' AS reference, CAST(country_code AS VARCHAR) AS code, country_name AS label FROM countries
+            UNION ALL SELECT 'i94res', CAST(country_code AS VARCHAR), country_name FROM countries
+            UNION ALL SELECT 'i94port', port_code, port_name FROM ports)
+SELECT reference, code, label,
+       CASE reference WHEN 'i94cit' THEN (SELECT count(*) FROM arrivals WHERE i94cit = TRY_CAST(code AS DOUBLE))
+                      WHEN 'i94res' THEN (SELECT count(*) FROM arrivals WHERE i94res = TRY_CAST(code AS DOUBLE))
+                      ELSE (SELECT count(*) FROM arrivals WHERE i94port = code) END AS arrivals
+FROM entries WHERE label LIKE '%INVALID%' OR label LIKE 'No Country Code%' OR label LIKE 'No PORT Code%'
+"""
+
+AIRPORT_COVERAGE_BY_STATE_SQL = f"""
+WITH {CODE_CTES}, fact AS ({FACT_ARRIVALS_SQL}), fields AS ({DIM_AIRPORTS_SQL}),
+c AS (SELECT state_code, state_name,
+             (SELECT count(*) FROM fields WHERE iso_region = 'US-' || state_code AND type <> 'closed') AS airfields,
+             (SELECT count(*) FROM fact WHERE i94addr = state_code) AS arrivals
+      FROM states WHERE state_code <> '99')
+SELECT *, CASE WHEN airfields > 0 THEN arrivals / airfields END AS arrivals_per_airfield FROM c
+"""
+
+PORT_CITY_PROFILE_SQL = f"""
+WITH {CODE_CTES}, fact AS ({FACT_ARRIVALS_SQL}), d AS ({DIM_DEMOGRAPHICS_SQL}), t AS ({DIM_TEMPERATURES_SQL}),
+m AS (SELECT i94port, i94yr, i94mon, count(*) AS arrivals FROM fact GROUP BY 1, 2, 3),
+p AS (SELECT port_code, trim(regexp_extract(port_name, '^(.*),(.*)$', 1, 's')) AS city,
+             trim(regexp_extract(port_name, '^(.*),(.*)$', 2, 's')) AS state_code FROM ports WHERE port_name LIKE '%,%')
+SELECT m.*, p.city, p.state_code,
+       (SELECT max(nullif(total_population, -999)) FROM d WHERE lower(trim(d.city)) = lower(p.city) AND d.state_code = p.state_code) AS total_population,
+       (SELECT max(nullif(foreign_born, -999)) FROM d WHERE lower(trim(d.city)) = lower(p.city) AND d.state_code = p.state_code) AS foreign_born,
+       CASE WHEN (SELECT list(DISTINCT state_code) FROM d WHERE lower(trim(d.city)) = lower(p.city)) = [p.state_code]
+            THEN (SELECT avg(average_temperature) FROM t WHERE lower(trim(t.city)) = lower(p.city) AND month(noted_date) = m.i94mon)
+            END AS avg_temperature
+FROM m LEFT JOIN p ON p.port_code = m.i94port
+"""
+
+MONTHLY_ARRIVALS_UPDATE_SQL = f"""
+WITH {CODE_CTES}, fact AS ({FACT_ARRIVALS_SQL}),
+m AS (SELECT DISTINCT i94yr, i94mon FROM fact), r AS (SELECT DISTINCT i94res FROM fact),
+c AS (SELECT r.i94res, m.i94yr, m.i94mon, count(f.i94yr) AS arrivals
+      FROM r CROSS JOIN m LEFT JOIN fact f ON f.i94res = r.i94res AND f.i94yr = m.i94yr AND f.i94mon = m.i94mon GROUP BY 1, 2, 3)
+SELECT c.i94res, c.i94yr, c.i94mon, country_name, c.arrivals, b.arrivals AS previous_arrivals, c.arrivals - b.arrivals AS change
+FROM c LEFT JOIN c b ON b.i94res = c.i94res AND b.i94yr * 12 + b.i94mon = c.i94yr * 12 + c.i94mon - 1
+LEFT JOIN countries ON country_code = c.i94res
+"""

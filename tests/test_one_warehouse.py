@@ -1,18 +1,16 @@
-"""One warehouse through a build, a stream of new files and a month's reload; and rows that once got lost."""
+"""Months that lose their plays, and rows that once got lost."""
 
 from __future__ import annotations
 
-import json
 import os
 
 import pytest
 
 from starling import session
 from starling.plans import checks, learning, music_jobs, serving, star, star_jobs, travel
-from starling.sinks import tables
+from starling.plans.star_warehouse import StarWarehouse
 from starling.sinks.files import read_quoted_csv, write_quoted_csv
 from starling.sources.raw import read_raw
-from starling.streaming import incremental
 from tests.helpers import land, ms, play, song
 
 OCTOBER = [play(1, ms(2022, 10, 1 + k), item=k, level="free", log_file=f"log_data/2022/10/2022-10-{1 + k:02d}-events.json")
@@ -22,55 +20,15 @@ NOVEMBER = [play(1 + k % 2, ms(2022, 11, 1 + k), item=k, level="paid",
 SONGS = [song("SO1"), song("SO2", title="Other")]
 
 
-def deliver(folder, rows, extra=""):
-    """Write rows as the JSON-lines files that they were delivered in."""
-    for name in {r["log_file"] for r in rows}:
-        path = os.path.join(folder, name)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "w") as f:
-            f.writelines(json.dumps({k: v for k, v in r.items() if k != "log_file"}) + "\n"
-                         for r in rows if r["log_file"] == name)
-            f.write(extra)
-
-
-def rows_of(df):
-    return sorted(map(str, df.collect()))
-
-
-def test_build_stream_and_reload_share_a_warehouse(spark, tmp_root):
-    before, whole = os.path.join(tmp_root, "october"), os.path.join(tmp_root, "all")
-    land(spark, before, "activity_log", OCTOBER)
-    land(spark, before, "song_catalog", SONGS[:1])
-    land(spark, whole, "activity_log", OCTOBER + NOVEMBER)
-    land(spark, whole, "song_catalog", SONGS)
-    out, once = os.path.join(tmp_root, "warehouse"), os.path.join(tmp_root, "once")
-    star_jobs.build_star_schema(spark, before, out)
-    star_jobs.build_star_schema(spark, whole, once)
-
-    landing = os.path.join(tmp_root, "log_data")
-    deliver(tmp_root, NOVEMBER, extra="{not json\n")
-    facts = incremental.incremental_star_load(spark, landing, read_raw(spark, whole, "song_catalog"), out,
-                                              os.path.join(tmp_root, "progress"))
-    expected = tables.read_current(spark, os.path.join(once, "songplays")).select(*facts.columns)
-    assert rows_of(facts) == rows_of(expected)
-    star_jobs.reload_month_partition(spark, whole, 2022, 11, os.path.join(out, "songplays"))
-    assert rows_of(incremental.read_facts(spark, out)) == rows_of(expected)
-    for name, found in {"users": incremental.read_users(spark, out), "time": incremental.read_time(spark, out),
-                        "songs": tables.read_current(spark, os.path.join(out, "songs"))}.items():
-        assert rows_of(found) == rows_of(tables.read_current(spark, os.path.join(once, name)).select(*found.columns))
-    bad = spark.read.parquet(os.path.join(out, "malformed_lines")).collect()
-    assert {r.line for r in bad} == {"{not json"} and {r.log_file for r in bad} == {r["log_file"] for r in NOVEMBER}
-
-
 def test_a_month_without_plays_is_emptied(spark, tmp_root):
     land(spark, tmp_root, "activity_log", OCTOBER + NOVEMBER)
     land(spark, tmp_root, "song_catalog", SONGS)
-    fact = os.path.join(tmp_root, "fact")
+    out = os.path.join(tmp_root, "warehouse")
     for month, rows in ((10, 3), (11, 4)):
-        assert star_jobs.reload_month_partition(spark, tmp_root, 2022, month, fact).count() == rows
+        assert star_jobs.reload_month_partition(spark, tmp_root, 2022, month, out).count() == rows
     land(spark, tmp_root, "activity_log", OCTOBER)
-    assert star_jobs.reload_month_partition(spark, tmp_root, 2022, 11, fact).count() == 0
-    assert spark.read.parquet(fact).filter("month = 10").count() == 3
+    assert star_jobs.reload_month_partition(spark, tmp_root, 2022, 11, out).count() == 0
+    assert StarWarehouse(spark, out).tables()["songplays"].filter("month = 10").count() == 3
 
 
 def test_ids_that_are_no_numbers_make_no_users(spark, tmp_root):

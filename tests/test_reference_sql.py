@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starling.oracle import compare
-from starling.plans import (activity, checks, music_jobs, music_reports, serving, star,
+from starling.plans import (activity, arrivals_warehouse, checks, music_jobs, music_reports, serving, star,
                             star_jobs, travel_jobs, travel_sql, user_loads)
 from starling.sources import labels
 
@@ -94,6 +94,14 @@ CASES = [
     ("temperature_coverage", travel_jobs.temperature_coverage, travel_sql.TEMPERATURE_COVERAGE_SQL),
     ("link_geography", travel_jobs.link_geography, travel_sql.LINK_GEOGRAPHY_SQL),
     ("decode_arrivals", travel_jobs.decode_arrivals, travel_sql.DECODE_ARRIVALS_SQL),
+    ("compare_match_rules", music_jobs.compare_match_rules, music_reports.COMPARE_MATCH_RULES_SQL),
+    ("song_approval", music_jobs.song_approval, activity.SONG_APPROVAL_SQL),
+    ("listener_churn_drivers", music_jobs.listener_churn_drivers, activity.LISTENER_CHURN_DRIVERS_SQL),
+    ("audit_published_table", checks.audit_published_table, checks.AUDIT_PUBLISHED_TABLE_SQL),
+    ("placeholder_codes", travel_jobs.placeholder_codes, travel_sql.PLACEHOLDER_CODES_SQL),
+    ("airport_coverage_by_state", travel_jobs.airport_coverage_by_state, travel_sql.AIRPORT_COVERAGE_BY_STATE_SQL),
+    ("port_city_profile", travel_jobs.port_city_profile, travel_sql.PORT_CITY_PROFILE_SQL),
+    ("monthly_arrivals_update", arrivals_warehouse.monthly_arrivals_update, travel_sql.MONTHLY_ARRIVALS_UPDATE_SQL),
     ("port_seasonality", travel_jobs.port_seasonality, travel_sql.PORT_SEASONALITY_SQL),
     ("visa_overstay_rate", travel_jobs.visa_overstay_rate, travel_sql.VISA_OVERSTAY_RATE_SQL),
 ]

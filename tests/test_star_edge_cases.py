@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.quality import Check, QualityGateFailed, run_suite
 from starling.plans import music_jobs, music_reports, serving, star, star_jobs
+from starling.plans.star_warehouse import StarWarehouse
 from starling.sources.raw import read_raw
 
 from tests.helpers import land, ms, play, song
@@ -150,14 +151,14 @@ def test_reload_month_reads_only_its_folder_and_keeps_other_months(spark, tmp_ro
         play(1, ms(2023, 1, 31, 23), item=1, log_file="log_data/2023/02/2023-02-01-events.json"),
         play(1, ms(2023, 2, 2), item=2, log_file="log_data/2023/02/2023-02-02-events.json"),
     ])
-    table = f"{tmp_root}/songplays"
-    feb = star_jobs.reload_month_partition(spark, tmp_root, 2023, 2, fact_table=table).collect()
-    jan = star_jobs.reload_month_partition(spark, tmp_root, 2023, 1, fact_table=table).collect()
+    out = f"{tmp_root}/warehouse"
+    feb = star_jobs.reload_month_partition(spark, tmp_root, 2023, 2, out).collect()
+    jan = star_jobs.reload_month_partition(spark, tmp_root, 2023, 1, out).collect()
     assert len(feb) == 1 and len(jan) == 1  # the late January play in a February file is absent
-    assert spark.read.parquet(table).count() == 2
-    again = star_jobs.reload_month_partition(spark, tmp_root, 2023, 1, fact_table=table).collect()
+    assert StarWarehouse(spark, out).tables()["songplays"].count() == 2
+    again = star_jobs.reload_month_partition(spark, tmp_root, 2023, 1, out).collect()
     assert {r.songplay_id for r in again} == {r.songplay_id for r in jan}
-    assert spark.read.parquet(table).count() == 2
+    assert StarWarehouse(spark, out).tables()["songplays"].count() == 2
 
 
 def test_quality_gate_checks_published_tables(spark, small_root, tmp_root):

@@ -11,8 +11,10 @@ import os
 from pyspark.sql import functions as F
 
 from starling.plans import star
+from starling.plans.star_warehouse import StarWarehouse
 from starling.schemas import ACTIVITY_LOG
-from starling.streaming import incremental, windows
+from starling.sources.raw import read_raw
+from starling.streaming import windows
 
 from tests.helpers import land, ms, play, song
 
@@ -73,52 +75,43 @@ def test_gap_sessions_merge_late_rows(spark, tmp_root):
     assert sessions == [(1, 1, 1), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 2, 1)]
 
 
-def test_incremental_load_equals_batch_build(spark, tmp_root):
-    landing, wh, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "wh", "ckpt"))
-    land(spark, tmp_root, "song_catalog", [song("SO1")])
-    catalog = spark.read.parquet(os.path.join(tmp_root, "song_catalog.parquet"))
+def _catalog(spark, folder):
+    land(spark, folder, "song_catalog", [song("SO1")])
+    return read_raw(spark, folder, "song_catalog")
+
+
+def test_log_stream_equals_one_build(spark, tmp_root):
+    landing, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "ckpt"))
+    catalog, warehouse = _catalog(spark, tmp_root), StarWarehouse(spark, os.path.join(tmp_root, "wh"))
+    warehouse.add_songs(catalog)
     _deliver(landing, _day(2), DAY2, 1)
-    incremental.incremental_star_load(spark, landing, catalog, wh, ckpt, max_files_per_trigger=1)
+    warehouse.follow(landing, None, ckpt, max_files_per_trigger=1)
     _deliver(landing, _day(3), DAY3, 2)
     _deliver(landing, _day(1), DAY1, 3)          # an old file arriving last
     _deliver(landing, _day(2), DAY2, 4)          # and a repeat
-    facts = incremental.incremental_star_load(spark, landing, catalog, wh, ckpt,
-                                              max_files_per_trigger=1)
+    warehouse.follow(landing, None, ckpt, max_files_per_trigger=1)
+    found = warehouse.tables()
     log = spark.createDataFrame([tuple(r.get(f.name) for f in ACTIVITY_LOG.fields)
                                  for r in _all_rows()], ACTIVITY_LOG)
     expected = star.fact_songplays(log, catalog)
-    assert sorted(map(tuple, facts.collect())) == sorted(map(tuple, expected.collect()))
-    users = {r.user_id: r.level for r in incremental.read_users(spark, wh).collect()}
+    assert sorted(map(tuple, found["songplays"].collect())) == sorted(map(tuple, expected.collect()))
+    users = {r.user_id: r.level for r in found["users"].collect()}
     assert users == {r.user_id: r.level for r in star.dim_users(log).collect()}
     assert users[1] == "paid"  # the late October play does not roll user 1 back
-    t = incremental.read_time(spark, wh)
-    assert t.count() == star.dim_time(log).count()
-    assert t.filter(F.col("weekday").isNull()).count() == 0
-
-
-def test_user_snapshot_equals_merged_updates(spark, tmp_root):
-    landing, wh, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "wh", "ckpt"))
-    land(spark, tmp_root, "song_catalog", [song("SO1")])
-    catalog = spark.read.parquet(os.path.join(tmp_root, "song_catalog.parquet"))
-    _deliver(landing, _day(1), DAY1, 1)
-    _deliver(landing, _day(3), DAY3, 2)
-    incremental.incremental_star_load(spark, landing, catalog, wh, ckpt, max_files_per_trigger=1)
-    snap = incremental.snapshot_users(spark, wh)
-    assert sorted(map(tuple, snap.collect())) == sorted(map(tuple, incremental.read_users(spark, wh).collect()))
+    assert found["time"].count() == star.dim_time(log).count()
+    assert found["time"].filter(F.col("weekday").isNull()).count() == 0
 
 
-def test_incremental_load_is_independent_of_the_session_time_zone(spark, tmp_root):
+def test_log_stream_is_independent_of_the_session_time_zone(spark, tmp_root):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        landing, wh, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "wh", "ckpt"))
-        land(spark, tmp_root, "song_catalog", [song("SO1")])
-        catalog = spark.read.parquet(os.path.join(tmp_root, "song_catalog.parquet"))
-        _deliver(landing, _day(1), DAY1, 1)
-        incremental.incremental_star_load(spark, landing, catalog, wh, ckpt, max_files_per_trigger=1)
-        _deliver(landing, _day(1), DAY1, 2)      # the same file again, in a later batch
-        facts = incremental.incremental_star_load(spark, landing, catalog, wh, ckpt,
-                                                  max_files_per_trigger=1)
-        assert facts.count() == len(DAY1)
+        landing, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "ckpt"))
+        warehouse = StarWarehouse(spark, os.path.join(tmp_root, "wh"))
+        warehouse.add_songs(_catalog(spark, tmp_root))
+        for order in (1, 2):                     # the same file again, in a later batch
+            _deliver(landing, _day(1), DAY1, order)
+            warehouse.follow(landing, None, ckpt)
+        assert warehouse.tables()["songplays"].count() == len(DAY1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
