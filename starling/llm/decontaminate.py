@@ -11,11 +11,12 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from starling.session import ensure_checkpoint_dir
+from starling.llm.text import plain_columns, with_result
+from starling.session import ensure_checkpoint_dir, scratch_path
 
 # Words are runs of digits, letters a-z and non-ASCII characters, after A-Z is
 # lower-cased. Every byte of a non-ASCII character is above 0x7F, so the rule
@@ -153,6 +154,41 @@ def _automata(items: DataFrame, item_id: str, text: str, window: int, block_word
             (("" if row.name is None else row.name, normal_words(row.text)) for row in part.toLocalIterator()), window))
 
 
+_FOUND = "struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_ARROW_FOUND = pa.struct([("n_words", pa.int64()), ("spans", _SPANS), ("items", pa.list_(pa.string()))])
+
+
+def _searched(rows: DataFrame, text: str, automaton: Broadcast) -> DataFrame:
+    """Add ``found``: what one automaton finds in each text."""
+    def search(texts: pa.Array) -> Iterator[dict]:
+        for words in map(normal_words, texts.cast(pa.binary()).to_pylist()):
+            spans, items = automaton.value.find(words)
+            yield {"n_words": len(words), "spans": _written(spans), "items": sorted(items)}
+
+    return with_result(rows, text, lambda texts: list(search(texts)), "found", _FOUND, _ARROW_FOUND)
+
+
+def _contaminated(texts: DataFrame, text: str, automata: list[Broadcast]) -> DataFrame:
+    """``digest``, ``spans`` and ``items`` of each distinct text in which any automaton finds a passage.
+
+    The texts are read once for each automaton, one after the other, so a task holds
+    one at a time. What is written is only what was found.
+    """
+    spark = texts.sparkSession
+    path = scratch_path(spark, "passages")
+    for automaton in automata:
+        (_searched(texts.select(text), text, automaton).filter("size(found.spans) > 0")
+         .select(F.md5(text).alias("digest"), "found.spans", "found.items").write.mode("append").parquet(path))
+        automaton.unpersist()
+    # A text has one row at most from each automaton, once its copies are set aside.
+    found = (spark.read.schema("digest string, spans array<struct<start:int,end:int>>, items array<string>").parquet(path)
+             .groupBy("digest").agg(F.flatten(F.collect_set("spans")).alias("all"), F.array_sort(F.array_distinct(
+                 F.flatten(F.collect_set("items")))).alias("items")))
+    return with_result(found, "all", lambda rows: [_written(_merge(_pairs(spans))) for spans in rows.to_pylist()],
+                       "spans", "array<struct<start:int,end:int>>", _SPANS).drop("all")
+
+
 def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text", window: int = 10,
                   block_words: int = 200_000) -> DataFrame:
@@ -163,28 +199,22 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     are from. Missing and empty texts have no words. Items without words match
     nothing; items under one id count once, and a missing id is written as "".
     Every document row gives a row. Items of more than ``block_words`` words in
-    all are searched block by block, so memory stays bounded.
+    all are searched block by block, each in a pass of its own over the documents,
+    so memory and the number of Python workers stay the same.
     """
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"),
-                        F.lit(0).cast("long").alias("n_words"),
-                        F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
-                        F.array().cast("array<string>").alias("items"))
-
-    def search(automaton: Broadcast):
-        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                counts, spans, items = [], [], []
-                for words, old, names in zip(map(normal_words, batch["text"]), batch["spans"], batch["items"]):
-                    new, more = automaton.value.find(words)
-                    counts.append(len(words))
-                    spans.append([{"start": a, "end": b} for a, b in _merge(new + _pairs(old))])
-                    items.append(sorted(more | set(names)))
-                yield batch.assign(n_words=counts, spans=spans, items=items)
-        return add
-
-    for automaton in _automata(items, item_id, item_text, window, block_words):
-        found = found.mapInPandas(search(automaton), found.schema)
-    return found.drop("text")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    automata = list(_automata(items, item_id, item_text, window, block_words))
+    if len(automata) == 1:
+        return _searched(rows, "text", automata[0]).select("doc_id", "found.*")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")), F.lit(0)).cast("long")
+    return (rows.select("doc_id", words.alias("n_words"), F.md5("text").alias("digest"))
+            .join(_contaminated(rows, "text", automata), "digest", "left")
+            .select("doc_id", "n_words", F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+
+
+def _written(spans: list[Span]) -> list[dict[str, int]]:
+    return [{"start": start, "end": end} for start, end in spans]
 
 
 def _pairs(spans: Iterable[dict[str, int]]) -> list[Span]:
@@ -241,41 +271,31 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", lengt
     Items of more than ``block_words`` words in all are searched block by block. A
     text is judged and cut by what all blocks found in it, and then searched again.
     """
-    def rewrite(judge: Callable[[pd.DataFrame], list[tuple[bool, str | None]]]):
-        def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                results = judge(batch)
-                keep = [kept for kept, _ in results]
-                new = pd.Series([t for _, t in results], index=batch.index, dtype=object)
-                if length in batch.columns:
-                    changed = [a is not None and a != b for a, b in zip(new, batch[text])]
-                    batch.loc[changed, length] = new[changed].str.len()
-                yield batch.assign(**{text: new})[keep]
-        return apply
-
-    def search(automaton: Broadcast):
-        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                found = [_merge(automaton.value.find(normal_words(t and t.encode()))[0] + _pairs(old))
-                         for t, old in zip(batch[text], batch["_passages"])]
-                yield batch.assign(_passages=[[{"start": a, "end": b} for a, b in spans] for spans in found])
-        return add
-
-    def cut(most: float):
-        return rewrite(lambda batch: [cut_spans(t, _pairs(found), most) for t, found in zip(batch[text], batch["_passages"])])
-
+    rows, text = plain_columns(docs, text)
+    size = f"c{docs.columns.index(length)}" if length in docs.columns else None
     automata = list(_automata(items, item_id, item_text, window, block_words))
+
+    def rewritten(rows: DataFrame, read: str, cut: Callable[[pa.Array], list[tuple[bool, str | None]]]) -> DataFrame:
+        """``rows`` that are kept, with their new texts."""
+        result = with_result(rows, read, lambda column: [{"kept": kept, "text": new} for kept, new in cut(column)],
+                             "result", "struct<kept:boolean,text:string>", pa.struct([("kept", pa.bool_()), ("text", pa.string())]))
+        new = {text: F.col("result.text")}
+        if size:
+            changed = F.col("result.text") != F.col(text)
+            new[size] = F.when(changed, F.length("result.text").cast(rows.schema[size].dataType)).otherwise(F.col(size))
+        return result.filter("result.kept").withColumns(new).select(*names)
+
+    names = rows.columns
     if len(automata) == 1:
         only = automata[0]
-        return docs.mapInPandas(rewrite(lambda batch: [without_passages(t, only.value, max_coverage) for t in batch[text]]),
-                                docs.schema)
+        return rewritten(rows, text, lambda texts: [without_passages(t, only.value, max_coverage) for t in texts.to_pylist()]) \
+            .toDF(*docs.columns)
     ensure_checkpoint_dir(docs.sparkSession)
-    done, left, most = [], docs, max_coverage
+    done, left, most = [], rows, max_coverage
     while not done or not left.isEmpty():
-        left = left.withColumn("_passages", F.array().cast("array<struct<start:int,end:int>>"))
-        for automaton in automata:
-            left = left.mapInPandas(search(automaton), left.schema)
-        left = left.mapInPandas(cut(most), left.schema).checkpoint()
-        done.append(left.filter("size(_passages) = 0").drop("_passages"))
-        left, most = left.filter("size(_passages) > 0").drop("_passages"), 1
-    return reduce(DataFrame.union, done)
+        found = left.withColumn("digest", F.md5(text)).join(_contaminated(left, text, automata).drop("items"), "digest", "left")
+        done.append(found.filter("spans IS NULL").select(*names))
+        left = rewritten(found.filter("spans IS NOT NULL").withColumn("both", F.struct(F.col(text).alias("text"), "spans")), "both",
+                         lambda both, most=most: [cut_spans(x["text"], _pairs(x["spans"]), most) for x in both.to_pylist()]).checkpoint()
+        most = 1
+    return reduce(DataFrame.union, done).toDF(*docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from starling.llm.text import position_in_group, word_count
+from starling.llm.text import plain_columns, position_in_group, word_count
 
 # Words of a source's budget that the exact fit settles.
 FIT_WORDS = 50_000
@@ -110,8 +110,7 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
                     weights: tuple[int, ...] = (3, 1, 2), budget: float = 1.5, max_repeats: int = 2,
                     seed: int = 7) -> DataFrame:
     """The mixed corpus itself: each document as many times as the mix takes it, columns unchanged."""
-    kept = docs.withColumnsRenamed({c: f"kept_{c}" for c in docs.columns})
-    mixed = mix_sources(kept, word_count(F.col(f"kept_{text}")), weights, budget, max_repeats, seed,
-                        f"kept_{doc_id}", f"kept_{source}", f"kept_{text}")
+    rows, doc_id, source, text = plain_columns(docs, doc_id, source, text)
+    mixed = mix_sources(rows, word_count(F.col(text)), weights, budget, max_repeats, seed, doc_id, source, text)
     return (mixed.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*[F.col(f"kept_{c}").alias(c) for c in docs.columns]))
+            .select(*rows.columns).toDF(*docs.columns))

@@ -7,7 +7,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starling.llm.text import position_in_group
+from starling.llm.text import plain_columns, position_in_group
 
 ROW_BYTES = 16
 # Groups are put in order by the leading bits of their text's hash; groups that
@@ -75,11 +75,13 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
     empty. Repeated rows each get a slot.
     """
     docs = docs.drop("shard", "slot")
-    found = (docs.groupBy(_place(F.col(text)).alias("place")).agg(F.sum(row_bytes(F.col(text))).alias("bytes"))
+    rows, doc_id, text = plain_columns(docs, doc_id, text)
+    found = (rows.groupBy(_place(F.col(text)).alias("place")).agg(F.sum(row_bytes(F.col(text))).alias("bytes"))
              .sort("place").collect())
     cuts = cut_points([row["bytes"] for row in found], shards)
     starts = [found[cut]["place"] if cut < len(found) else 1 << ORDER_BITS for cut in cuts]
     shard = sum(((F.col("_place") >= start).cast("int") for start in starts), F.lit(0))
-    placed = docs.withColumn("_place", _place(F.col(text))).withColumn("shard", shard)
+    placed = rows.withColumn("_place", _place(F.col(text))).withColumn("shard", shard)
     placed = placed.withColumn("_crc", F.crc32(F.col(text).cast("binary")))
-    return position_in_group(placed, ["shard"], [doc_id, "_crc"], "slot", cells=1024).drop("_place", "_crc")
+    return (position_in_group(placed, ["shard"], [doc_id, "_crc"], "slot", cells=1024)
+            .select(*rows.columns, "shard", "slot").toDF(*docs.columns, "shard", "slot"))

@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
 from starling.llm.components import connected_components
-from starling.llm.text import words_of
+from starling.llm.text import plain_columns, with_result, words_of
 from starling.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -45,14 +46,10 @@ def fingerprints(docs: DataFrame, text: str = "text", out: str = "fingerprint",
 
     An existing column ``out`` is replaced. Texts pass through unchanged.
     """
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch[out] = [fingerprint(t, shingle) for t in batch.pop("_utf8")]
-            yield batch
-
     kept = docs.drop(out)
-    schema = kept.withColumn(out, F.lit(0).cast("long")).schema
-    return kept.withColumn("_utf8", F.col(text).cast("binary")).mapInPandas(add, schema)
+    rows, text = plain_columns(kept, text)
+    return with_result(rows, text, lambda texts: [fingerprint(t, shingle) for t in texts.cast(pa.binary()).to_pylist()],
+                       "fingerprint", "long", pa.int64()).toDF(*kept.columns, out)
 
 
 def _wildcard_keys(value: Column, max_distance: int) -> Column:
@@ -160,8 +157,10 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     def name(column) -> Column:
         return F.coalesce(column.cast("string"), F.lit(""))
 
-    keepers = (_grouped(docs, doc_id, text, shingle, max_distance).groupBy("component")
+    rows, doc_id, text = plain_columns(docs, doc_id, text)
+    keepers = (_grouped(rows, doc_id, text, shingle, max_distance).groupBy("component")
                .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("first"))
                .select(F.col("first.fingerprint").alias("_print"), name(F.col("first.doc_id")).alias("_name")))
-    marked = fingerprints(docs, text, "_print", shingle).withColumn("_name", name(F.col(doc_id)))
-    return marked.join(keepers, ["_print", "_name"]).dropDuplicates(["_print", "_name"]).select(*docs.columns)
+    marked = fingerprints(rows, text, "_print", shingle).withColumn("_name", name(F.col(doc_id)))
+    return (marked.join(keepers, ["_print", "_name"]).dropDuplicates(["_print", "_name"])
+            .select(*rows.columns).toDF(*docs.columns))

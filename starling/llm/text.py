@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Java pattern of a word: a run of anything but ASCII white space.
@@ -29,6 +31,29 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def plain_columns(docs: DataFrame, *used: str) -> tuple:
+    """``docs`` with its columns named c0, c1 ... in their order, and the new names of those ``used``.
+
+    Columns that an operator adds under names of its own then clash with none, and
+    no name needs quoting. ``toDF(*docs.columns)`` gives the names back.
+    """
+    names = [f"c{k}" for k in range(len(docs.columns))]
+    return docs.toDF(*names), *(names[docs.columns.index(c)] for c in used)
+
+
+def with_result(rows: DataFrame, read: str, work: Callable[[pa.Array], object], name: str, kind: str, arrow: pa.DataType) -> DataFrame:
+    """Add column ``name``: what ``work`` gives for a batch of column ``read``, as Spark type ``kind``, which is ``arrow`` here.
+
+    All other columns go through as they are, whatever their type and values.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            result = pa.array(work(batch[read]), arrow)
+            yield pa.RecordBatch.from_arrays([*batch.columns, result], schema=batch.schema.append(pa.field(name, arrow)))
+
+    return rows.mapInArrow(add, rows.withColumn(name, F.lit(None).cast(kind)).schema)
+
+
 def position_in_group(rows: DataFrame, group: list[str], order: list[str], out: str,
                       cells: int = 64) -> DataFrame:
     """Add ``out``: each row's gapless position, from 0, within its group.

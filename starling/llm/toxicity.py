@@ -10,9 +10,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starling.llm.labelled import labelled_texts, sigmoid
+from starling.llm.text import plain_columns, with_result
 from starling.session import ensure_checkpoint_dir
 
 ORDER = 5
@@ -176,13 +178,8 @@ def _fit_classes(known: DataFrame) -> ToxicityModel:
 def compare_texts(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str) -> DataFrame:
     """Columns ``keep`` and ``compared``, the model's likelihood differences of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[keep].assign(compared=[shared.value.compare(t) for t in batch[text]])
-
-    rows = docs.select(*keep, text)
-    return rows.mapInPandas(compare, rows.select(*keep, F.array(F.lit(0.0)).alias("compared")).schema)
+    return with_result(docs.select(*keep, text), text, lambda texts: [shared.value.compare(t) for t in texts.to_pylist()],
+                       "compared", "array<double>", pa.list_(pa.float64())).select(*keep, "compared")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,9 +198,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, te
     """Keep the documents that score under ``threshold``; columns stay as they are."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            compared = np.array([shared.value.compare(t) for t in batch[text]]).reshape(len(batch), -1)
-            yield batch[shared.value.score(compared) < threshold]
+    def score(texts: pa.Array) -> np.ndarray:
+        compared = np.array([shared.value.compare(t) for t in texts.to_pylist()])
+        return shared.value.score(compared.reshape(len(texts), len(shared.value.weights) - 1))
 
-    return docs.mapInPandas(keep, docs.schema)
+    rows, text = plain_columns(docs, text)
+    return (with_result(rows, text, score, "score", "double", pa.float64())
+            .filter(F.col("score") < threshold).drop("score").toDF(*docs.columns))
