@@ -13,7 +13,7 @@ Sub-packages:
 * ``operators`` - keyed de-duplication, load modes, sequences, quality checks
 * ``sinks``     - table publishing, partitioned and clustered writes, JDBC
 * ``plans``     - the star schema, serving tables, travel warehouse, reports
-* ``streaming`` - incremental and windowed streaming jobs over log files
+* ``streaming`` - file streams and windowed reports over log files
 """
 
 __version__ = "0.1.0"

@@ -12,8 +12,8 @@ import argparse
 import ast
 import sys
 
-from starling.plans import (checks, export, learning, music_jobs, serving, star_jobs,
-                            travel_jobs, user_loads)
+from starling.plans import (arrivals_warehouse, checks, export, landing, learning, music_jobs, serving,
+                            star_jobs, travel_jobs, user_loads)
 from starling.session import build_session, size_shuffles
 from starling.sinks import fs
 
@@ -34,6 +34,15 @@ JOBS = {
     "user_activity_summary": music_jobs.user_activity_summary,
     "level_change_events": music_jobs.level_change_events,
     "weekly_retention": music_jobs.weekly_retention,
+    "compare_match_rules": music_jobs.compare_match_rules,
+    "song_approval": music_jobs.song_approval,
+    "listener_churn_drivers": music_jobs.listener_churn_drivers,
+    "audit_published_table": checks.audit_published_table,
+    "land_delivered_files": landing.land_delivered_files,
+    "monthly_arrivals_update": arrivals_warehouse.monthly_arrivals_update,
+    "placeholder_codes": travel_jobs.placeholder_codes,
+    "airport_coverage_by_state": travel_jobs.airport_coverage_by_state,
+    "port_city_profile": travel_jobs.port_city_profile,
     "source_manifest": music_jobs.source_manifest,
     "flatten_events": serving.run_flatten_events,
     "plays_by_session": serving.run_plays_by_session,

@@ -42,6 +42,15 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
     clustered(df, cluster_by, sort_by, partitions).write.mode(mode).parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int) -> None:
+    """Write a catalog table dealt into ``buckets`` by ``keys``, one sorted file each.
+
+    Joins and groupings on these keys then read the table without a shuffle, so it
+    pays for a large table that is joined again and again on one key.
+    """
+    df.repartition(buckets, *keys).write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
+
+
 # NULL is written as \N so that it stays distinct from empty text. Text that reads
 # like it, with any number of backslashes, gets one more and loses it when read.
 CSV_NULL = "\\N"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starling.plans import checks, music_jobs, serving, star, star_jobs, travel_jobs
+from starling.sinks.files import write_bucketed
 from starling.sources.raw import read_raw
 
 
@@ -74,3 +75,18 @@ def test_lookup_filters_reach_the_clustered_table(spark, small_root):
 def test_number_songplays_avoids_a_single_partition_window(spark, small_root):
     plan = _plan(star_jobs.number_songplays(spark, small_root))
     assert "SinglePartition" not in plan.split("Window")[0] or "Window" not in plan
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("bucketed_plays", "bucketed_users"):
+            write_bucketed(spark.range(100).selectExpr("id % 10 AS user_id", f"id AS {name}"), name, ["user_id"], 4)
+        joined = spark.table("bucketed_plays").join(spark.table("bucketed_users"), "user_id")
+        assert "Exchange" not in _plan(joined)
+        assert joined.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        for name in ("bucketed_plays", "bucketed_users"):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
