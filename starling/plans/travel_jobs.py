@@ -18,6 +18,13 @@ def _pairs(spark, root):
     return _extract(read_raw(spark, root, "label_lines"))
 
 
+def _stored_pairs(spark, root):
+    """The parsed labels, written once for jobs that build several code tables from them."""
+    pairs, path = _pairs(spark, root), scratch_path(spark, "code_labels")
+    pairs.write.parquet(path)
+    return spark.read.schema(pairs.schema).parquet(path)
+
+
 def extract_code_labels(spark: SparkSession, root: str) -> DataFrame:
     return _pairs(spark, root)
 
@@ -150,7 +157,7 @@ def port_city_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    pairs = _pairs(spark, root)
+    pairs = _stored_pairs(spark, root)
     return T.decode_arrivals(read_raw(spark, root, "arrivals"), T.dim_countries(pairs),
                              T.dim_ports(pairs), T.dim_states(pairs), T.dim_modes(pairs),
                              T.dim_visas(pairs))
@@ -176,7 +183,7 @@ def build_travel_warehouse(spark: SparkSession, root: str, out: str | None = Non
     from starling.sinks import tables as tbl
 
     out = out or scratch_path(spark, "travel")
-    pairs = _pairs(spark, root)
+    pairs = _stored_pairs(spark, root)
     arrivals = read_raw(spark, root, "arrivals")
     built = {
         "countries": T.dim_countries(pairs), "ports": T.dim_ports(pairs),
