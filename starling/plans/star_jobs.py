@@ -192,9 +192,12 @@ def compact_partitioned(spark: SparkSession, src: str, dst: str, partition_by: l
     cuts = quantiles.join(plan, partition_by).select(*partition_by, "_first", F.transform(
         F.filter(F.sequence(F.lit(1), "_files"), lambda k: k < F.col("_files")),
         lambda k: F.element_at("_at", F.floor(k * steps / F.col("_files")).cast("int"))).alias("_cuts"))
-    body = (df.join(cuts, partition_by)
-            .repartitionById(max(1, total), (F.col("_first") + F.size(F.filter("_cuts", lambda cut: cut < F.col(sort_by)))).cast("int"))
-            .sortWithinPartitions(*partition_by, sort_by))
+    # A row's slice is the number of cuts before it, found by halving. Rows are shuffled with that number alone, not the cuts.
+    jumps = [1 << k for k in reversed(range(max((files for *_, files, _ in sizes), default=1).bit_length()))]
+    before = F.reduce(F.array(*[F.lit(j) for j in jumps]), F.lit(0), lambda at, jump: F.when(
+        F.get("_cuts", at + jump - 1) < F.col(sort_by), at + jump).otherwise(at))
+    body = (df.join(cuts, partition_by).select(*df.columns, (F.col("_first") + before).alias("_slice"))
+            .repartitionById(max(1, total), "_slice").sortWithinPartitions(*partition_by, sort_by))
     source_rows = df.count()
     tables.publish(body.select(*df.columns), dst, partition_by=partition_by,
                    expected_rows=source_rows)

@@ -45,3 +45,16 @@ def song(song_id, title="S", artist_name="A", duration=200.0, artist_id="AR1",
            "track_file": track_file or f"song_data/{song_id}.json"}
     row.update(extra)
     return row
+
+
+def columns_into(df, node: str) -> list[dict[str, str]]:
+    """Column names and types that enter each operator of the optimized plan whose name starts with ``node``."""
+    found, todo = [], [df._jdf.queryExecution().optimizedPlan()]
+    while todo:
+        plan = todo.pop()
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName().startswith(node):
+            out = children[0].output()
+            found.append({out.apply(i).name(): out.apply(i).dataType().typeName() for i in range(out.size())})
+        todo += children
+    return found

@@ -16,6 +16,7 @@ from starling.plans.user_loads import apply_user_load
 from starling.sinks import tables
 from starling.sinks.files import read_quoted_csv, write_quoted_csv
 from starling.plans.serving import FLAT_EVENT_SCHEMA
+from tests.helpers import columns_into
 
 T0 = dt.datetime(2022, 11, 1)
 
@@ -129,3 +130,16 @@ def test_compaction_right_sizes_files_and_sorts_rows(spark, tmp_root):
         for f in files:
             ts = [r.t for r in spark.read.parquet(os.path.join(folder, f)).collect()]
             assert ts == sorted(ts)
+
+
+def test_compaction_shuffles_no_list_of_cuts(spark, tmp_root, monkeypatch):
+    src, written = os.path.join(tmp_root, "small"), []
+    spark.range(0, 5000).select(F.lit(2022).alias("year"), F.timestamp_seconds("id").alias("t"), "id") \
+        .repartition(8).write.partitionBy("year").parquet(src)
+    publish = tables.publish
+    monkeypatch.setattr(tables, "publish", lambda df, *args, **options: written.append(df) or publish(df, *args, **options))
+    out = star_jobs.compact_partitioned(spark, src, os.path.join(tmp_root, "compact"), ["year"], "t", target_file_bytes=4096)
+    # Each slice is a file of its own with a range of times that no other file reaches into.
+    ranges = sorted((r.first, r.last) for r in out.groupBy(F.input_file_name()).agg(F.min("t").alias("first"), F.max("t").alias("last")).collect())
+    assert len(ranges) > 4 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert [set(columns.values()) & {"array"} for columns in columns_into(written[0], "Repartition")] == [set()]
