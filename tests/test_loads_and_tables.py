@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from starling.operators import loads
 from starling.operators.quality import require_unique
-from starling.plans import star_jobs
+from starling.plans import music_jobs, star_jobs
 from starling.plans.user_loads import apply_user_load
 from starling.sinks import tables
 from starling.sinks.files import read_quoted_csv, write_quoted_csv
 from starling.plans.serving import FLAT_EVENT_SCHEMA
-from tests.helpers import columns_into
+from tests.helpers import columns_into, land, song
 
 T0 = dt.datetime(2022, 11, 1)
 
@@ -143,3 +143,11 @@ def test_compaction_shuffles_no_list_of_cuts(spark, tmp_root, monkeypatch):
     ranges = sorted((r.first, r.last) for r in out.groupBy(F.input_file_name()).agg(F.min("t").alias("first"), F.max("t").alias("last")).collect())
     assert len(ranges) > 4 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert [set(columns.values()) & {"array"} for columns in columns_into(written[0], "Repartition")] == [set()]
+
+
+def test_small_folders_are_written_by_several_tasks(spark, tmp_root):
+    land(spark, tmp_root, "song_catalog", [song(f"SO{i}", artist_id=f"AR{i}") for i in range(40)])
+    out = music_jobs.dim_songs(spark, tmp_root)
+    files = [r[0] for r in out.select(F.input_file_name()).collect()]
+    assert len(files) == len(set(files)) == 40 and all("/artist_id=AR" in f for f in files)
+    assert len({os.path.basename(f)[:10] for f in files}) > 4
