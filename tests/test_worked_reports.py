@@ -8,11 +8,11 @@ import os
 import pytest
 
 from starling.operators.quality import table_differences
-from starling.plans import music_jobs, star, travel_jobs
+from starling.plans import activity, music_jobs, star, travel_jobs
 from starling.plans.arrivals_warehouse import ArrivalsWarehouse, monthly_arrivals_update
 from starling.plans.landing import land_delivered_files
 from starling.sources.raw import read_raw
-from tests.helpers import land, ms, play, song
+from tests.helpers import columns_into, land, ms, play, song
 
 LABELS = ["/* I94CIT & I94RES - countries */", " 101 = 'ALPHA'", " 102 = 'INVALID: BETA'", " 103 = 'No Country Code (103)'",
           "/* I94PORT - ports */", " 'AAA' = 'BIG TOWN, ST'", " 'BBB' = 'No PORT Code (BBB)'", " 'CCC' = 'LAKE, ST'",
@@ -158,3 +158,10 @@ def test_delivered_files_become_tables_that_reports_read(spark, tmp_root):
     bad = spark.read.parquet(os.path.join(out, "unreadable/activity_log")).collect()
     assert [tuple(r) for r in bad] == [("log_data/2022/11/2022-11-01-events.json", "{broken")]
     assert [(r.song_id, r.number_of_plays) for r in music_jobs.top_songs(spark, out).collect()] == [("SO1", 2)]
+
+
+@pytest.mark.parametrize("report", [activity.source_manifest])
+def test_repeats_are_found_without_holding_whole_events(spark, tmp_root, report):
+    land(spark, tmp_root, "activity_log", [play(1, ms(2022, 11, 2))])
+    grouped = columns_into(report(read_raw(spark, tmp_root, "activity_log")), "Aggregate")
+    assert grouped and not any({"userAgent", "location"} & set(columns) for columns in grouped)
