@@ -135,7 +135,7 @@ def song_approval(log: DataFrame) -> DataFrame:
     """
     thumbs = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down"}
     events = (log.filter(F.col("page").isin(PLAY_PAGE, *thumbs) & F.col("ts").isNotNull() & F.col("userId").rlike(r"\A[0-9]+\z"))
-              .select(*EVENT_FIELDS).distinct())
+              .select("userId", "sessionId", "ts", "itemInSession", "page", "song", "artist", _event_key()).distinct())
     play = F.col("page") == PLAY_PAGE
     earlier = Window.partitionBy("userId", "sessionId").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
     last = F.max(F.when(play, F.struct("ts", "itemInSession", "song", "artist"))).over(earlier)

@@ -160,7 +160,7 @@ def test_delivered_files_become_tables_that_reports_read(spark, tmp_root):
     assert [(r.song_id, r.number_of_plays) for r in music_jobs.top_songs(spark, out).collect()] == [("SO1", 2)]
 
 
-@pytest.mark.parametrize("report", [activity.source_manifest])
+@pytest.mark.parametrize("report", [activity.source_manifest, activity.song_approval])
 def test_repeats_are_found_without_holding_whole_events(spark, tmp_root, report):
     land(spark, tmp_root, "activity_log", [play(1, ms(2022, 11, 2))])
     grouped = columns_into(report(read_raw(spark, tmp_root, "activity_log")), "Aggregate")
