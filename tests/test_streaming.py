@@ -5,6 +5,7 @@ All events are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
@@ -115,3 +116,13 @@ def test_log_stream_is_independent_of_the_session_time_zone(spark, tmp_root):
         assert warehouse.tables()["songplays"].count() == len(DAY1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_compressed_deliveries_are_read_too(spark, tmp_root):
+    landing, out, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "out", "ckpt"))
+    _deliver(landing, _day(1), DAY1, 1)
+    os.makedirs(os.path.join(landing, "packed"))
+    with gzip.open(os.path.join(landing, "packed", "day2.json.gz"), "wt", encoding="utf-8") as f:
+        f.writelines(json.dumps(r) + "\n" for r in DAY2 + END)
+    got = windows.run_report(spark, "plays_per_hour", landing, out, ckpt)
+    assert {r.window_start.strftime("%m-%d %H"): r.plays for r in got.collect()} == {"11-01 10": 4, "11-02 09": 1}
