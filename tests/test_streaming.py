@@ -126,3 +126,16 @@ def test_compressed_deliveries_are_read_too(spark, tmp_root):
         f.writelines(json.dumps(r) + "\n" for r in DAY2 + END)
     got = windows.run_report(spark, "plays_per_hour", landing, out, ckpt)
     assert {r.window_start.strftime("%m-%d %H"): r.plays for r in got.collect()} == {"11-01 10": 4, "11-02 09": 1}
+
+
+def _deliver_compressed(landing: str, rows: list[dict]) -> None:
+    os.makedirs(landing)
+    with gzip.open(os.path.join(landing, "events.json.gz"), "wt", encoding="utf-8") as f:
+        f.writelines(json.dumps(r) + "\n" for r in rows)
+
+
+def test_sessions_from_compressed_deliveries(spark, tmp_root):
+    landing, out, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "out", "ckpt"))
+    _deliver_compressed(landing, DAY1 + END)
+    got = windows.run_report(spark, "gap_sessions", landing, out, ckpt)
+    assert sorted((r.user_id, r.events) for r in got.collect()) == [(1, 1), (1, 1), (2, 1)]
