@@ -139,3 +139,10 @@ def test_sessions_from_compressed_deliveries(spark, tmp_root):
     _deliver_compressed(landing, DAY1 + END)
     got = windows.run_report(spark, "gap_sessions", landing, out, ckpt)
     assert sorted((r.user_id, r.events) for r in got.collect()) == [(1, 1), (1, 1), (2, 1)]
+
+
+def test_active_users_from_compressed_deliveries(spark, tmp_root):
+    landing, out, ckpt = (os.path.join(tmp_root, n) for n in ("landing", "out", "ckpt"))
+    _deliver_compressed(landing, DAY1 + END)
+    got = windows.run_report(spark, "daily_active_users", landing, out, ckpt)
+    assert sorted((r.level, r.active_users, r.plays) for r in got.collect()) == [("free", 2, 2), ("paid", 1, 1)]
