@@ -178,8 +178,8 @@ def run_song_listeners(spark: SparkSession, root: str, title: str | None = None)
 def run_flatten_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the flattened events as one quoted CSV file and read it back."""
     out = out or scratch_path(spark, "event_datafile")
-    write_quoted_csv(flatten_events(read_raw(spark, root, "activity_log")), out)
-    return read_quoted_csv(spark, out, FLAT_EVENT_SCHEMA)
+    written = write_quoted_csv(flatten_events(read_raw(spark, root, "activity_log")), out)
+    return read_quoted_csv(spark, written, FLAT_EVENT_SCHEMA)
 
 
 # --------------------------------------------------------------------------

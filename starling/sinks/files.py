@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from starling.session import local_path, path_join
+from starling.sinks import fs
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
@@ -60,19 +66,57 @@ def _text_columns(df: DataFrame, change) -> DataFrame:
     return df.select(*[change(F.col(name)).alias(name) if kind == "string" else name for name, kind in df.dtypes])
 
 
-def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """UTF-8 CSV with a header and every field quoted; quotes are doubled.
+# A single CSV file, and the pieces it is joined from. Readers of the folder see the file only.
+SINGLE_CSV, CSV_PIECES = "part-00000.csv", "_pieces"
+PIECE_ROWS = 500_000
+
+
+def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """UTF-8 CSV with a header and every field quoted; quotes are doubled. Returns the folder to read it back from.
 
-    ``single_file`` produces one part file, as a flat-file hand-off needs.
-    A shuffle to one partition (not ``coalesce``) keeps the upstream scan and
-    filter parallel; only the byte stream of the file itself is one writer.
+    ``single_file`` produces one file, as a flat-file hand-off needs. On a disk,
+    own or shared, many tasks write it: each its own piece, which then is copied to its place
+    in the file. The pieces stay, as values may hold line breaks, so that one
+    task has to read a whole file. Other storage cannot write in the middle of a
+    file; there a single task writes all of it.
     """
+    spark = df.sparkSession
     df = _text_columns(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
-    out = df.repartition(1) if single_file else df
-    (out.write.mode("overwrite")
+    joined = single_file and fs.is_local(spark, path)
+    if joined and any(n.endswith(".csv") and n != SINGLE_CSV for n in fs.list_names(spark, path, dirs_only=False)):
+        raise FileExistsError(f"{path} holds other CSV files")
+    folder = path_join(path, CSV_PIECES) if joined else path
+    out = df.repartition(1) if single_file and not joined else df
+    (out.write.mode("overwrite").option("maxRecordsPerFile", PIECE_ROWS if joined else 0)
      .option("header", True).option("quoteAll", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", CSV_NULL).option("encoding", "UTF-8").csv(path))
+     .option("nullValue", CSV_NULL).option("encoding", "UTF-8").csv(folder))
+    if joined:
+        header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns) + "\n"
+        _join_pieces(spark, local_path(folder), local_path(path_join(path, SINGLE_CSV)), len(header.encode("utf-8")))
+    return folder
+
+
+def _join_pieces(spark: SparkSession, folder: str, target: str, header: int) -> None:
+    """Copy all CSV files of a folder into one, each by a task of its own. Only the first keeps its ``header`` bytes."""
+    pieces, end = [], 0
+    for name in sorted(n for n in os.listdir(folder) if n.endswith(".csv")):
+        skip = header if pieces else 0
+        pieces.append((os.path.join(folder, name), skip, end))
+        end += os.path.getsize(os.path.join(folder, name)) - skip
+    staged = os.path.join(folder, f"_joined-{uuid.uuid4().hex[:12]}")
+    with open(staged, "xb"):
+        pass
+
+    def copy(piece) -> None:
+        source, skip, at = piece
+        with open(source, "rb") as rows, open(staged, "r+b") as out:
+            rows.seek(skip)
+            out.seek(at)
+            shutil.copyfileobj(rows, out, 1 << 20)
+
+    spark.sparkContext.parallelize(pieces, len(pieces)).foreach(copy)
+    os.replace(staged, target)
 
 
 def read_quoted_csv(spark, path: str, schema) -> DataFrame:

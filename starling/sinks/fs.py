@@ -19,6 +19,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a disk, own or shared, that Python can open too."""
+    fs, _ = _fs_and_path(spark, path)
+    return fs.getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
