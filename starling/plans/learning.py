@@ -183,16 +183,28 @@ def _blocks(vectors: DataFrame, key: str, size: int) -> DataFrame:
             .select(F.col(f"rows.{key}").alias(f"{key}_ids"), F.col("rows.vector").alias(f"{key}_vectors")))
 
 
+def best_of_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` greatest scores of each row, greatest first; the smaller column wins among equals.
+
+    Only scores that reach a row's k-th greatest are put in order, not all of them.
+    """
+    k = min(k, scores.shape[1])
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    rows, columns = np.nonzero(scores >= least)
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[place < k], columns[place < k]
+
+
 def _best_of_blocks(k: int):
     """For rows of a user block and a song block: each user's ``k`` best songs of the block."""
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for users, mine, songs, theirs in zip(batch["u_ids"], batch["u_vectors"], batch["s_ids"], batch["s_vectors"]):
                 scores = np.stack(mine) @ np.stack(theirs).T
-                # Stable, so the smaller song index wins among equal scores.
-                order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                yield pd.DataFrame({"u": np.repeat(users, order.shape[1]), "s": songs[order].ravel(),
-                                    "score": np.take_along_axis(scores, order, axis=1).ravel()})
+                rows, columns = best_of_rows(scores, k)
+                yield pd.DataFrame({"u": users[rows], "s": songs[columns], "score": scores[rows, columns]})
     return best
 
 
@@ -207,6 +219,8 @@ def recommend(counts: DataFrame, k: int = 10, rank: int = 8,
     is one more element of each song's factor vector, and a 1 of each user's,
     so every song is compared by its final score.
     """
+    # Written once: the indexes, the model and the result all read it.
+    counts = counts.checkpoint()
     users = _indexed(counts, "user_id", "u")
     songs = _indexed(counts, "song_id", "s")
     ratings = counts.join(users, "user_id").join(songs, "song_id")
@@ -221,7 +235,10 @@ def recommend(counts: DataFrame, k: int = 10, rank: int = 8,
     user_vectors = model.userFactors.select(F.col("id").alias("u"), F.array_append(factors, F.lit(1.0)).alias("vector"))
     song_vectors = (model.itemFactors.withColumnRenamed("id", "s").join(popularity, "s")
                     .select("s", F.array_append(factors, liked).alias("vector")))
-    scored = (_blocks(user_vectors, "u", USER_BLOCK).crossJoin(_blocks(song_vectors, "s", SONG_BLOCK))
+    # Blocks are few bytes but much work, so they are dealt over all cores; a broadcast would leave them where the other side lies.
+    tasks = max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * counts.sparkSession.sparkContext.defaultParallelism)
+    scored = (_blocks(user_vectors, "u", USER_BLOCK).repartition(tasks, "u_ids").hint("shuffle_replicate_nl")
+              .crossJoin(_blocks(song_vectors, "s", SONG_BLOCK))
               .mapInPandas(_best_of_blocks(k), "u int, s int, score double"))
     ranked = scored.withColumn("rank", F.row_number().over(
         Window.partitionBy("u").orderBy(F.desc("score"), F.asc("s"))))
