@@ -11,6 +11,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from starling.functions.columns import digits_to_long
 from starling.plans import music_reports as R
 from starling.plans import activity as A
 from starling.plans import star
@@ -90,8 +91,9 @@ def plays_by_level(spark: SparkSession, root: str) -> DataFrame:
 
 def paid_plays_by_location(spark: SparkSession, root: str) -> DataFrame:
     log = _log(spark, root)
-    return R.paid_plays_by_location(star.fact_songplays(log, _catalog(spark, root)),
-                                    star.dim_users(log))
+    # A play is one fact, whether or not it has a song.
+    facts = star.play_facts(log, {"user_id": digits_to_long("userId"), "location": F.col("location")})
+    return R.paid_plays_by_location(facts, star.dim_users(log))
 
 
 def matched_plays(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ The rules that define the tables:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from starling.functions.columns import (calendar_parts, digits_to_long, epoch_millis_ntz,
                                         is_digits, row_key)
@@ -133,11 +133,11 @@ def latest_user_rows(user_plays_df: DataFrame, extra: list[str] | None = None) -
 
 def dim_users(log: DataFrame) -> DataFrame:
     """Each user once, with names and the level of their newest play."""
-    return users_from_plays(plays(log))
+    return users_from_plays(play_events(log))
 
 
 def users_from_plays(play_rows: DataFrame) -> DataFrame:
-    """The users dimension from distinct plays."""
+    """The users dimension from play rows (repeats allowed)."""
     up = play_rows.filter(is_digits("userId")).withColumn("user_id", digits_to_long("userId"))
     latest = latest_user_rows(up)
     return latest.select("user_id", F.col("firstName").alias("first_name"),
@@ -210,6 +210,16 @@ def fact_from_plays(play_rows: DataFrame, catalog: DataFrame, rule: str = "exact
     )
 
 
+def play_facts(log: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Some facts of every distinct play, made from fields of the log, for reports that need no song.
+
+    Repeats are found by 16 bytes that stand for all fields of an event, so that only
+    these and ``columns`` are held in memory.
+    """
+    event = F.unhex(row_key(EVENT_KEY_FIELDS)).alias("_event")
+    return play_events(log).select(event, *[c.alias(n) for n, c in columns.items()]).distinct().drop("_event")
+
+
 def fact_songplays(log: DataFrame, catalog: DataFrame, extra_filter=None, rule: str = "exact",
                    every_match: bool = False) -> DataFrame:
     """One fact row per distinct play, with its resolved song and artist."""
