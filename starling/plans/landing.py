@@ -14,20 +14,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions
 
 from starling.schemas import RAW_TABLES
 from starling.session import path_join, scratch_path
-from starling.sources.files import CORRUPT, path_within
+from starling.sources.files import CORRUPT, path_within, read_lines, read_lines_of_small_files
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Where a table's files lie, and what they are. JSON rows get the path of their file as column ``file``."""
+    """Where a table's files lie, and what they are. JSON rows get the path of their file as column ``file``.
+
+    ``small_files`` says that each row has a file of its own.
+    """
     folder: str
     file: str | None = None
+    small_files: bool = False
     sep: str = ","
 
 
 DELIVERIES = {
     "activity_log": Delivery("log_data", file="log_file"),
-    "song_catalog": Delivery("song_data", file="track_file"),
+    "song_catalog": Delivery("song_data", file="track_file", small_files=True),
     "city_demographics": Delivery("city_demographics", sep=";"),
     "airport_codes": Delivery("airport_codes"),
     "city_temperatures": Delivery("city_temperatures"),
@@ -40,14 +44,14 @@ def column_name(heading: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", words.lower()).strip("_")
 
 
-def read_json_delivery(spark: SparkSession, folder: str, schema: T.StructType, file: str) -> DataFrame:
+def read_json_delivery(spark: SparkSession, folder: str, schema: T.StructType, file: str, small_files: bool = False) -> DataFrame:
     """Rows of JSON-lines files: the fields of ``schema``, ``_corrupt_record`` and ``_unfit``.
 
     A line that is not a JSON object is kept in ``_corrupt_record``. ``_unfit``
     names the fields whose value does not fit the column's type; such a field is NULL.
     """
-    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(folder)
-             .filter(F.trim("value") != "").select("value", path_within(folder).alias(file), F.try_parse_json("value").alias("_json")))
+    delivered = read_lines_of_small_files(spark, folder, ".json") if small_files else read_lines(spark, folder, "*.json")
+    lines = delivered.filter(F.trim("value") != "").select("value", F.col("path").alias(file), F.try_parse_json("value").alias("_json"))
     readable = F.coalesce(F.startswith(F.schema_of_variant("_json"), F.lit("OBJECT")), F.lit(False))
     fields = [f for f in schema.fields if f.name != file]
     typed = lines.select(file, F.when(~readable, F.col("value")).alias(CORRUPT), "_json",
@@ -92,7 +96,8 @@ def land_table(spark: SparkSession, delivered: str, out: str, name: str) -> dict
     """
     kind, schema = DELIVERIES[name], RAW_TABLES[name]
     folder = path_join(delivered, kind.folder)
-    rows = read_json_delivery(spark, folder, schema, kind.file) if kind.file else read_csv_delivery(spark, folder, schema, kind.sep)
+    rows = read_json_delivery(spark, folder, schema, kind.file, kind.small_files) if kind.file \
+        else read_csv_delivery(spark, folder, schema, kind.sep)
     seen = Observation()
     counts = {"": F.count_if(F.col(CORRUPT).isNotNull())} | {c: F.count_if(F.array_contains("_unfit", c)) for c in schema.names}
     (rows.observe(seen, *[n.alias(f"n{k}") for k, n in enumerate(counts.values())])

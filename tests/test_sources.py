@@ -149,3 +149,21 @@ def test_stage_period_replaces_the_staging_table_with_one_month(spark, tmp_root)
     assert [r.song_id for r in jan.collect()] == ["A"]
     feb = files.stage_period(spark, root, dt.date(2019, 2, 1), table, SONG_CATALOG)
     assert [r.song_id for r in feb.collect()] == ["B"]
+
+
+def _lines(df):
+    return sorted(tuple(r) for r in df.select("path", F.col("value").cast("binary")).collect())
+
+
+def test_small_files_are_read_as_by_spark_without_a_list_in_the_driver(spark, tmp_root):
+    top = os.path.join(tmp_root, "song data")
+    # Made-up files: every kind of line end, a byte order mark, bytes that are no text, and names that readers pass over.
+    contents = {"A/B/one.json": b"\xef\xbb\xbfx\r\ny\rz\n\nlast", "A/two+é%.json": b"\xff\xfe {\n", "top.json": b"t", "A/empty.json": b"",
+             "A/_hidden/no.json": b"h", "_no.json": b"h", "A/.no.json": b"h", "A/note.txt": b"n", "_k=1/yes.json": b"k"}
+    for name, data in contents.items():
+        os.makedirs(os.path.dirname(os.path.join(top, name)), exist_ok=True)
+        with open(os.path.join(top, name), "wb") as out:
+            out.write(data)
+    found = files.read_lines_of_small_files(spark, top, ".json")
+    assert _lines(found) == _lines(files.read_lines(spark, top, "*.json"))
+    assert found.count() == 8 and not found.inputFiles()
