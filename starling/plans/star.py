@@ -38,7 +38,9 @@ EVENT_KEY_FIELDS = [(f.name, f.dataType.simpleString()) for f in ACTIVITY_LOG.fi
 
 def distinct_events(log: DataFrame) -> DataFrame:
     """One row per event; ``log_file`` becomes the smallest file it came in."""
-    return log.groupBy(*EVENT_FIELDS).agg(F.min("log_file").alias("log_file"))
+    # Spark sorts the events to find the smallest text. The time comes first, as it tells most of them apart.
+    fields = ["ts", *[c for c in EVENT_FIELDS if c != "ts"]]
+    return log.groupBy(*fields).agg(F.min("log_file").alias("log_file")).select(*EVENT_FIELDS, "log_file")
 
 
 def stage_events(log: DataFrame) -> tuple[DataFrame, DataFrame]:
