@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from starling.plans import star
+from starling.plans import star, star_warehouse
 from starling.plans.star_warehouse import StarWarehouse
 from starling.schemas import ACTIVITY_LOG
 from starling.sources.raw import read_raw
@@ -103,6 +103,33 @@ def test_log_stream_equals_one_build(spark, tmp_root):
     assert found["time"].filter(F.col("weekday").isNull()).count() == 0
 
 
+def test_plays_are_shuffled_once_to_find_songs_and_repeats(spark, tmp_root):
+    catalog, warehouse = _catalog(spark, tmp_root), StarWarehouse(spark, os.path.join(tmp_root, "wh"))
+    land(spark, tmp_root, "activity_log", DAY1 + DAY1)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = warehouse._shaped(read_raw(spark, tmp_root, "activity_log"), star.song_lookup(catalog))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        # Two for the songs, one for the plays.
+        assert plan.count("Exchange hashpartitioning") == 3
+        assert [r.song_id for r in found.collect()] == ["SO1"] * len(DAY1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_stored_plays_are_not_added_again_however_many(spark, tmp_root, monkeypatch):
+    warehouse = StarWarehouse(spark, os.path.join(tmp_root, "wh"))
+    warehouse.add_songs(_catalog(spark, tmp_root))
+    land(spark, tmp_root, "activity_log", DAY1 + DAY3)
+    log = read_raw(spark, tmp_root, "activity_log")
+    warehouse.add_plays(log.filter(F.col("userId") == "1"))
+    for most in (500_000, 0):
+        monkeypatch.setattr(star_warehouse, "MOST_SENT", most)
+        warehouse.add_plays(log)
+        assert warehouse.tables()["songplays"].count() == len(DAY1 + DAY3)
+
+
 def test_log_stream_is_independent_of_the_session_time_zone(spark, tmp_root):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
